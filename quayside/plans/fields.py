@@ -200,3 +200,75 @@ REPLACE_VALUES_SQL = """
 SELECT row_no, field1, field2, field3, field4,
        CASE WHEN field5 = 48 THEN NULL ELSE field5 END AS field5, field6 FROM field_rows
 """
+
+
+def _measure(step: str, measure: str, before, after) -> F.Column:
+    return F.struct(
+        F.lit(step).alias("step"),
+        F.lit(measure).alias("measure"),
+        (before if isinstance(before, F.Column) else F.lit(before)).cast("string").alias("before"),
+        (after if isinstance(after, F.Column) else F.lit(after)).cast("string").alias("after"),
+    )
+
+
+def walkthrough_report(df: DataFrame) -> DataFrame:
+    """The data-frame walkthrough over the six-field table, before and after each step.
+
+    Steps: shape, de-duplication, first per group, in-place update,
+    constant and derived columns, sentinel replacement, rename, sort,
+    column selection, grouped aggregates, tail and median.  Every figure
+    is a distributed aggregate or top-k; the report is one small DataFrame
+    of ``(step, measure, before, after)`` text rows.
+    """
+    first_row = ordering.head_rows(df, [(ORDER, True)], 1).select("field2", "field5")
+    sorted_first = ordering.head_rows(df, [(k, True) for k in KEY4] + [(ORDER, True)], 1).select(
+        F.col("field2").alias("sorted_field2")
+    )
+    deduped = aggregate.drop_duplicates(df, KEY4, ORDER).agg(F.count(F.lit(1)).alias("dedup_rows"))
+    groups = aggregate.group_first(df, KEY4, ORDER, ["field5", "field6"]).agg(F.count(F.lit(1)).alias("first_groups"))
+    counts = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("field5").isNull()).alias("missing_before"),
+        F.count_if(F.col("field5").isNull() | (F.col("field5") == SENTINEL)).alias("missing_after"),
+    )
+    multi = ordering.head_rows(
+        aggregate.group_multi_agg(df, KEY3, {"field5": ["min", "max", "first", "last"], "field6": ["count"]}, ORDER),
+        [(k, True) for k in KEY3],
+        1,
+    ).select(F.to_json(F.struct("*")).alias("first_group"))
+    tail = ordering.tail_rows(df, [("field3", True), ("field5", True), (ORDER, True)], 2).agg(
+        F.to_json(F.collect_list(F.struct("row_no", "field5"))).alias("tail_rows")
+    )
+    median_value = median.exact_median_value(columns.replace_values(df, "field5", SENTINEL), "field5")
+    figures = (
+        counts.crossJoin(first_row).crossJoin(sorted_first).crossJoin(deduped)
+        .crossJoin(groups).crossJoin(multi).crossJoin(tail)
+    )
+    renamed = columns.rename_column(df, "field5", "field5_rename").columns
+    selected = ["row_no", "field1", "field2", "field5", "field3", "field4", "field6"]
+    rows = F.array(
+        _measure("shape", "rows", F.col("rows"), F.col("rows")),
+        _measure("shape", "columns", len(df.columns), len(df.columns)),
+        _measure("drop_duplicates", "rows", F.col("rows"), F.col("dedup_rows")),
+        _measure("group_first", "rows", F.col("rows"), F.col("first_groups")),
+        _measure("update_column", "first field5", F.col("field5"), F.col("field5") * 2),
+        _measure("constant_column", "first field5_new", None, 0),
+        _measure("derived_column", "first field5_new", F.col("field5"), F.col("field5") * 2),
+        _measure("replace_values", "missing field5", F.col("missing_before"), F.col("missing_after")),
+        _measure("rename_column", "columns", ",".join(df.columns), ",".join(renamed)),
+        _measure("sort_rows", "first field2", F.col("field2"), F.col("sorted_field2")),
+        _measure("select_columns", "columns", ",".join(df.columns), ",".join(selected)),
+        _measure("group_multi_agg", "first group", None, F.col("first_group")),
+        _measure("tail_rows", "last two", None, F.col("tail_rows")),
+        _measure("exact_median", "field5 (48 missing)", None, median_value),
+    )
+    return figures.select(F.inline(rows))
+
+
+def field_csv_report(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The walkthrough over the six-field table read from CSV with a header and inferred types."""
+    from quayside.sources.csv import read_csv_typed
+
+    df = read_csv_typed(spark, csv_path)
+    df = df.withColumns({c: F.col(c).cast("int") for c in ("field3", "field4", "field5")})
+    return walkthrough_report(df)

@@ -37,5 +37,15 @@ def read_csv_typed(
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a DataFrame as CSV files with a header row (ISO dates, plain decimals)."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """Write a DataFrame as CSV files with a header row (ISO dates, plain decimals).
+
+    Leading and trailing spaces of text are kept (Spark trims them by
+    default when writing CSV).
+    """
+    (
+        df.write.mode(mode)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
