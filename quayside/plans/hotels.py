@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import aggregate, columns, filters, median
+from quayside.operators.reducers import apply_reducer
 from quayside.sources.csv import read_csv_typed
 from quayside.sources.tables import load_table
 
@@ -61,7 +62,7 @@ def hotel_price_approx_median(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def room_price_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """A reducer applied to each room's prices; here the exact median."""
-    return median.grouped_exact_median(hotels(spark, base_dir), ["room_id"], "price", "price_median")
+    return apply_reducer(hotels(spark, base_dir), ["room_id"], "price", "median", "price_median")
 
 
 ROOM_PRICE_MEDIAN_SQL = """

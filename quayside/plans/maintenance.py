@@ -103,3 +103,36 @@ def posts_generate_upsert(
     return after.join(ids, on="id", how="left").select(
         "id", "author", "date_tweet", "tweet", "rate", F.coalesce("source", F.lit("existing")).alias("source")
     )
+
+
+def landing_history_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landing rows whose id is already in history with different values.
+
+    A rollover keeps the history version of such rows, so this report shows
+    what the next rollover will not apply.  ``changed`` lists the differing
+    columns (NULL-safe comparison).  The join on ``id`` is planned
+    adaptively: broadcast when landing turns out small, shuffled otherwise.
+    """
+    land = load_table(spark, base_dir, "posts_landing")
+    hist = load_table(spark, base_dir, "posts_history")
+    others = [c for c in land.columns if c != "id"]
+    joined = land.alias("l").join(hist.alias("h"), on="id", how="inner")
+    diffs = [F.when(~F.col(f"l.{c}").eqNullSafe(F.col(f"h.{c}")), F.lit(c)) for c in others]
+    changed = F.filter(F.array(*diffs), lambda x: x.isNotNull())
+    out = joined.select("id", changed.alias("changed"), *[F.col(f"l.{c}").alias(f"landing_{c}") for c in others],
+                        *[F.col(f"h.{c}").alias(f"history_{c}") for c in others])
+    return out.where(F.size("changed") > 0)
+
+
+LANDING_HISTORY_CONFLICTS_SQL = """
+SELECT l.id,
+  list_filter([CASE WHEN l.author IS DISTINCT FROM h.author THEN 'author' END,
+               CASE WHEN l.tweet IS DISTINCT FROM h.tweet THEN 'tweet' END,
+               CASE WHEN l.rate IS DISTINCT FROM h.rate THEN 'rate' END,
+               CASE WHEN l.time_extract IS DISTINCT FROM h.time_extract THEN 'time_extract' END], lambda x: x IS NOT NULL) AS changed,
+  l.author AS landing_author, l.tweet AS landing_tweet, l.rate AS landing_rate, l.time_extract AS landing_time_extract,
+  h.author AS history_author, h.tweet AS history_tweet, h.rate AS history_rate, h.time_extract AS history_time_extract
+FROM posts_landing l JOIN posts_history h USING (id)
+WHERE l.author IS DISTINCT FROM h.author OR l.tweet IS DISTINCT FROM h.tweet
+   OR l.rate IS DISTINCT FROM h.rate OR l.time_extract IS DISTINCT FROM h.time_extract
+"""

@@ -75,3 +75,15 @@ def test_group_sum_count_skips_nan_but_counts_rows(spark):
     df = spark.createDataFrame([(1, 2.5), (1, float("nan")), (1, None), (2, None)], "k int, p double")
     got = {r.k: (r.p_sum, r.row_count) for r in aggregate.group_sum_count(df, ["k"], "p").collect()}
     assert got == {1: (2.5, 3), 2: (None, 1)}
+
+
+def test_reducers_native_and_python_agree(spark):
+    from quayside.operators.reducers import apply_reducer, weighted_median
+
+    rows = [("a", 1.0), ("a", 3.0), ("a", 3.0), ("a", 10.0), ("b", 5.0), ("c", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    native = {r.k: r.m for r in apply_reducer(df, ["k"], "v", "median", "m").collect()}
+    python = {r.k: r.m for r in apply_reducer(df, ["k"], "v", weighted_median, "m").collect()}
+    assert native == python == {"a": 3.0, "b": 5.0, "c": None}
+    spread = apply_reducer(df, ["k"], "v", lambda v, n: float(v.max() - v.min()), "m")
+    assert {r.k: r.m for r in spread.collect()} == {"a": 9.0, "b": 0.0, "c": None}
