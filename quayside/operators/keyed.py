@@ -2,7 +2,8 @@
 
 Parquet tables have no MERGE, and Spark refuses to overwrite a table that
 the same query reads.  So an upsert builds the new table in a staging table
-and then swaps names; an insert only appends, but it stores every row's
+of its own (a per-run name), overwrites the target's rows from it, and drops
+the staging table; an insert only appends, but it stores every row's
 outcome before appending, because evaluated afterwards every inserted row
 would look like an existing key.
 
@@ -13,6 +14,7 @@ key that arrives very often is reduced inside each map task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,19 +36,27 @@ def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     return _pick_per_key(df.where(F.col(key).isNotNull()), key, order, latest=True)
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+def staging_name(target: str, label: str) -> str:
+    """A per-run working table name beside ``target``."""
+    return f"{target}__{label}_{uuid.uuid4().hex[:10]}"
 
 
-def swap_in(spark: SparkSession, staged: str, target: str) -> None:
-    """Replace ``target`` with the complete table ``staged``.
+def replace_rows(spark: SparkSession, target: str, rows: DataFrame) -> DataFrame:
+    """Replace the rows of ``target`` with ``rows`` (which may read ``target``).
 
-    If a previous run failed after dropping ``target``, the staged table is
-    still complete and this simply finishes the rename.
+    ``rows`` is first written to a staging table of this run; the target is
+    then overwritten from it, keeping its definition and location, and the
+    staging table is dropped.  If the overwrite fails, the staging table
+    still holds the complete new rows under the name in the error.
     """
-    if table_exists(spark, target):
-        spark.sql(f"DROP TABLE {target}")
-    spark.sql(f"ALTER TABLE {staged} RENAME TO {target}")
+    staged = staging_name(target, "staged")
+    rows.write.format("parquet").saveAsTable(staged)
+    try:
+        spark.table(staged).write.insertInto(target, overwrite=True)
+    except Exception as exc:
+        raise RuntimeError(f"overwriting {target} failed; its new rows are in {staged}") from exc
+    spark.sql(f"DROP TABLE {staged}")
+    return spark.table(target)
 
 
 def _write_rejects(rejects: DataFrame, rejects_table: str | None) -> None:
@@ -68,8 +78,8 @@ def upsert(
     a NULL key are rejected with reason ``null key`` and written to
     ``rejects_table`` first.  For each key, the update with the largest
     ``order`` replaces the whole stored row (NULLs included) or is added;
-    untouched rows are kept.  The result is written to ``<target>__staged``
-    and swapped in, so running the same updates again gives the same table.
+    untouched rows are kept.  The result is staged and then replaces the
+    target's rows, so running the same updates again gives the same table.
     Returns the table afterwards.
     """
     columns = spark.table(target).columns
@@ -78,28 +88,18 @@ def upsert(
     _write_rejects(rejects, rejects_table)
     winners = latest_per_key(arrivals.select(*columns, order), key, order).select(*columns)
     kept = spark.table(target).join(winners.select(key), on=key, how="left_anti")
-    staged = f"{target}__staged"
-    if table_exists(spark, staged):
-        spark.sql(f"DROP TABLE {staged}")
-    kept.unionByName(winners).write.format("parquet").saveAsTable(staged)
-    swap_in(spark, staged, target)
-    return spark.table(target)
+    return replace_rows(spark, target, kept.unionByName(winners))
 
 
 def replace_by_key(spark: SparkSession, target: str, rows: DataFrame, key: str) -> DataFrame:
     """Write ``rows`` (unique keys) into ``target``: each replaces the stored row with its key.
 
     Built like :func:`upsert`: stored rows with other keys plus ``rows`` are
-    written to a staging table that is then swapped in.
+    staged and then replace the target's rows.
     """
     columns = spark.table(target).columns
     kept = spark.table(target).join(rows.select(key), on=key, how="left_anti")
-    staged = f"{target}__staged"
-    if table_exists(spark, staged):
-        spark.sql(f"DROP TABLE {staged}")
-    kept.unionByName(rows.select(*columns)).write.format("parquet").saveAsTable(staged)
-    swap_in(spark, staged, target)
-    return spark.table(target)
+    return replace_rows(spark, target, kept.unionByName(rows.select(*columns)))
 
 
 def classify_inserts(stored_keys: DataFrame, arrivals: DataFrame, key: str, order: str) -> DataFrame:

@@ -10,6 +10,8 @@ Writers into landing must be stopped until a rollover succeeds.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +95,7 @@ def landing_rollover(
     1. Check: the landing name contains "landing" (unless ``force``), both
        tables exist, differ and have the same columns, ``keep_where``
        resolves, and landing has no NULL key.  Nothing is written before.
-    2. Snapshot landing as ``<landing>_tmp__wip``, then rename it to
+    2. Snapshot landing under a per-run working name, then rename it to
        ``<landing>_tmp``; the rename marks the snapshot complete.
     3. Insert the snapshot rows whose key history lacks (one per key).
     4. Overwrite landing with the snapshot rows matching ``keep_where``
@@ -125,9 +127,7 @@ def landing_rollover(
         raise RolloverError(f"landing has rows with a NULL {key}")
 
     if not resuming:
-        wip = f"{landing}_tmp__wip"
-        if spark.catalog.tableExists(wip):
-            spark.sql(f"DROP TABLE {wip}")
+        wip = f"{landing}_tmp__wip_{uuid.uuid4().hex[:10]}"
         snapshot_table(spark, landing, wip)
         spark.sql(f"ALTER TABLE {wip} RENAME TO {done_snapshot}")
 

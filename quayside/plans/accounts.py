@@ -50,7 +50,7 @@ def keyed_migration(
         "reason", F.when(F.col(key).isNull(), F.lit("null key"))
     )
     seen = Observation("migration")
-    staged = f"{target}__attempts"
+    staged = keyed.staging_name(target, "attempts")
     tagged.observe(
         seen, F.count(F.lit(1)).alias("read"), F.count_if(F.col("reason").isNotNull()).alias("failed")
     ).write.format("parquet").saveAsTable(staged)
