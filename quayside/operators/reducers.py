@@ -9,10 +9,13 @@ for its distinct values only.  Named reducers with a native equivalent
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,3 +65,8 @@ def apply_reducer(
         return pd.DataFrame([[*pdf.iloc[0][list(keys)], result]], columns=[*keys, name])
 
     return hist.groupBy(*keys).applyInPandas(reduce_group, f"{key_types}, `{name}` double")
+
+
+# Functions of this module run in Python workers; pickling them by value lets
+# executors run them without the package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
