@@ -40,3 +40,23 @@ def test_insert_first_wins_and_reports(spark, db):
     got = sorted((r.seq, r.outcome) for r in outcomes.collect())
     assert got == [(1, "key_exists"), (2, "inserted"), (3, "repeated_key"), (4, "null_key")]
     assert sorted(tuple(r) for r in spark.table(t).collect()) == [("1", "a"), ("2", "c")]
+
+
+def test_failed_overwrite_keeps_new_rows_staged(spark, db, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    t = target(spark, db)
+    arrivals = spark.createDataFrame(ARRIVALS, "seq long, k string, v string")
+    real = DataFrameWriter.insertInto
+
+    def failing_insert(self, name, overwrite=None):
+        if overwrite:
+            raise RuntimeError("injected failure while overwriting")
+        return real(self, name, overwrite)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", failing_insert)
+    with pytest.raises(RuntimeError) as info:
+        keyed.upsert(spark, t, arrivals, "k", "seq")
+    staged = str(info.value).rsplit(" ", 1)[-1]
+    assert sorted(tuple(r) for r in spark.table(staged).collect()) == [("1", "b"), ("2", "d")]
+    assert sorted(tuple(r) for r in spark.table(t).collect()) == [("1", "a")]
