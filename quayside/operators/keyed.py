@@ -41,20 +41,25 @@ def staging_name(target: str, label: str) -> str:
     return f"{target}__{label}_{uuid.uuid4().hex[:10]}"
 
 
-def replace_rows(spark: SparkSession, target: str, rows: DataFrame) -> DataFrame:
-    """Replace the rows of ``target`` with ``rows`` (which may read ``target``).
-
-    ``rows`` is first written to a staging table of this run; the target is
-    then overwritten from it, keeping its definition and location, and the
-    staging table is dropped.  If the overwrite fails, the staging table
-    still holds the complete new rows under the name in the error.
+def replace_rows(spark: SparkSession, target: str, kept: DataFrame, fresh: DataFrame | None = None) -> DataFrame:
+    """Replace the rows of ``target`` with ``kept`` plus ``fresh``.
+
+    ``kept`` may read ``target`` (typically its untouched rows); it is first
+    written to a staging table of this run.  The target is then overwritten
+    from the staging table and ``fresh``, which must not read ``target``;
+    the target keeps its definition and location, and the staging table is
+    dropped.  Only ``kept`` is written twice.  If the overwrite fails, the
+    staging table still holds the kept rows under the name in the error.
     """
     staged = staging_name(target, "staged")
-    rows.write.format("parquet").saveAsTable(staged)
+    kept.write.format("parquet").saveAsTable(staged)
+    rows = spark.table(staged)
+    if fresh is not None:
+        rows = rows.unionByName(fresh.select(*rows.columns))
     try:
-        spark.table(staged).write.insertInto(target, overwrite=True)
+        rows.write.insertInto(target, overwrite=True)
     except Exception as exc:
-        raise RuntimeError(f"overwriting {target} failed; its new rows are in {staged}") from exc
+        raise RuntimeError(f"overwriting {target} failed; its kept rows are in {staged}") from exc
     spark.sql(f"DROP TABLE {staged}")
     return spark.table(target)
 
@@ -92,14 +97,15 @@ def upsert(
 
 
 def replace_by_key(spark: SparkSession, target: str, rows: DataFrame, key: str) -> DataFrame:
-    """Write ``rows`` (unique keys) into ``target``: each replaces the stored row with its key.
+    """Write ``rows`` (unique keys, not reading ``target``) into ``target`` by key.
 
-    Built like :func:`upsert`: stored rows with other keys plus ``rows`` are
-    staged and then replace the target's rows.
+    Each row replaces the stored row with its key or is added.  Stored rows
+    with other keys are staged, then the target is overwritten with them
+    and ``rows``, so ``rows`` is written once.
     """
     columns = spark.table(target).columns
     kept = spark.table(target).join(rows.select(key), on=key, how="left_anti")
-    return replace_rows(spark, target, kept.unionByName(rows.select(*columns)))
+    return replace_rows(spark, target, kept, rows.select(*columns))
 
 
 def classify_inserts(stored_keys: DataFrame, arrivals: DataFrame, key: str, order: str) -> DataFrame:

@@ -78,19 +78,26 @@ def posts_generate_insert(
 ) -> DataFrame:
     """Generate ``n`` posts and insert those whose id is new; rejects get reason 'key exists'.
 
-    Returns every generated row with ``accepted``.  The outcome of each row
-    is stored before the accepted rows are appended.
+    Each generated id's outcome is stored first (``<rejects_table>__outcomes``,
+    ids and flags only), then the rejected rows, then the accepted rows are
+    appended.  Generation depends only on id and seed, so the rows are
+    produced again for each write instead of being stored twice.  Returns
+    every generated row with ``accepted``.
     """
-    generated = generate_posts(spark, n, seed).withColumn("_seq", F.col("id").cast("bigint"))
-    stored = f"{rejects_table}__outcomes"
-    keyed.insert_new(spark, posts_table, generated, "id", "_seq", stored)
-    outcomes = spark.table(stored)
-    outcomes.where(F.col("outcome") != "inserted").select(
-        "id", "author", "date_tweet", "tweet", "rate", F.lit("key exists").alias("reason")
-    ).write.format("parquet").saveAsTable(rejects_table)
-    return outcomes.select(
-        "id", "author", "date_tweet", "tweet", "rate", (F.col("outcome") == "inserted").alias("accepted")
+    generated = generate_posts(spark, n, seed)
+    stored_ids = spark.table(posts_table).select("id").distinct().withColumn("_stored", F.lit(True))
+    flags = generated.select("id").join(stored_ids, on="id", how="left").select(
+        "id", F.col("_stored").isNull().alias("accepted")
     )
+    outcomes = f"{rejects_table}__outcomes"
+    flags.write.format("parquet").saveAsTable(outcomes)
+    decided = generate_posts(spark, n, seed).join(spark.table(outcomes), on="id", how="inner")
+    decided.where(~F.col("accepted")).drop("accepted").withColumn("reason", F.lit("key exists")).write.format(
+        "parquet"
+    ).saveAsTable(rejects_table)
+    columns = spark.table(posts_table).columns
+    decided.where(F.col("accepted")).select(*columns).write.insertInto(posts_table)
+    return decided.select("id", "author", "date_tweet", "tweet", "rate", "accepted")
 
 
 def posts_generate_upsert(
