@@ -47,13 +47,23 @@ def random_date(seed: int, field: str = "date", id_col: str = "id") -> Column:
     )
 
 
+def posts_from_ids(ids: DataFrame, seed: int, id_col: str = "id", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fake posts for the integer ids of ``ids``; ``keep`` names extra columns to carry along.
+
+    The id becomes decimal text; author (10 letters), date, tweet (200
+    letters) and rate (0..5) are drawn from the id and the seed only.
+    """
+    return ids.select(
+        F.col(id_col).cast("string").alias("id"),
+        random_letters(seed, "author", 10, id_col).alias("author"),
+        random_date(seed, id_col=id_col).alias("date_tweet"),
+        random_letters(seed, "tweet", 200, id_col).alias("tweet"),
+        draw(seed, "rate", 6, id_col=id_col).cast("int").alias("rate"),
+        *[F.col(c) for c in keep],
+    )
+
+
 def generate_posts(spark: SparkSession, n: int, seed: int, num_partitions: int | None = None) -> DataFrame:
     """``n`` fake posts: ids "0".."n-1", 10-letter author, date, 200-letter tweet, rate 0..5."""
     base = spark.range(0, n, 1, num_partitions) if num_partitions else spark.range(n)
-    return base.select(
-        F.col("id").cast("string").alias("id"),
-        random_letters(seed, "author", 10).alias("author"),
-        random_date(seed).alias("date_tweet"),
-        random_letters(seed, "tweet", 200).alias("tweet"),
-        draw(seed, "rate", 6).cast("int").alias("rate"),
-    )
+    return posts_from_ids(base, seed)

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.generate import generate_posts
+from quayside.functions.generate import generate_posts, posts_from_ids
 from quayside.operators import filters, keyed, landing
 from quayside.sources.tables import load_table
 
@@ -80,24 +80,21 @@ def posts_generate_insert(
 
     Each generated id's outcome is stored first (``<rejects_table>__outcomes``,
     ids and flags only), then the rejected rows, then the accepted rows are
-    appended.  Generation depends only on id and seed, so the rows are
-    produced again for each write instead of being stored twice.  Returns
+    appended.  Generation depends only on id and seed, so each write
+    generates just the rows it needs instead of storing them twice.  Returns
     every generated row with ``accepted``.
     """
-    generated = generate_posts(spark, n, seed)
+    ids = spark.range(n).select(F.col("id").alias("n"), F.col("id").cast("string").alias("id"))
     stored_ids = spark.table(posts_table).select("id").distinct().withColumn("_stored", F.lit(True))
-    flags = generated.select("id").join(stored_ids, on="id", how="left").select(
-        "id", F.col("_stored").isNull().alias("accepted")
-    )
+    flags = ids.join(stored_ids, on="id", how="left").select("n", F.col("_stored").isNull().alias("accepted"))
     outcomes = f"{rejects_table}__outcomes"
     flags.write.format("parquet").saveAsTable(outcomes)
-    decided = generate_posts(spark, n, seed).join(spark.table(outcomes), on="id", how="inner")
-    decided.where(~F.col("accepted")).drop("accepted").withColumn("reason", F.lit("key exists")).write.format(
-        "parquet"
-    ).saveAsTable(rejects_table)
+    decided = spark.table(outcomes)
+    rejected = posts_from_ids(decided.where(~F.col("accepted")), seed, "n")
+    rejected.withColumn("reason", F.lit("key exists")).write.format("parquet").saveAsTable(rejects_table)
     columns = spark.table(posts_table).columns
-    decided.where(F.col("accepted")).select(*columns).write.insertInto(posts_table)
-    return decided.select("id", "author", "date_tweet", "tweet", "rate", "accepted")
+    posts_from_ids(decided.where(F.col("accepted")), seed, "n").select(*columns).write.insertInto(posts_table)
+    return posts_from_ids(decided, seed, "n", keep=("accepted",))
 
 
 def posts_generate_upsert(
