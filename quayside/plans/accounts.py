@@ -74,10 +74,17 @@ def keyed_migration(
 def json_lines(df: DataFrame, key: str) -> DataFrame:
     """Each row as one self-contained JSON object line, NULL fields kept.
 
-    Timestamps are ISO-8601 text; newlines inside strings are escaped, so a
-    line never contains a raw newline.
+    Timestamps are ISO-8601 text with all six fraction digits (Spark's
+    default keeps only milliseconds); wall-clock timestamps carry no zone.
+    Newlines inside strings are escaped, so a line never contains a raw
+    newline.
     """
-    line = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    options = {
+        "ignoreNullFields": "false",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    }
+    line = F.to_json(F.struct(*[F.col(c) for c in df.columns]), options)
     return df.select(F.col(key), line.alias("line"))
 
 

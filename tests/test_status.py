@@ -75,3 +75,24 @@ def test_keyword_statuses_dedupe_positions(spark):
     df = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
     got = sorted(r.offset for r in feed.keyword_statuses(df).collect())
     assert got == [1, 2]
+
+
+def test_split_quarantine_passes_records_unchanged(spark):
+    rows = [("t", 0, i, None, v) for i, (v, _) in enumerate(PAYLOADS)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
+    passed, rejected = feed.split_quarantine(df)
+    assert passed.columns == df.columns
+    assert sorted(r.offset for r in passed.collect()) == [i for i, (_, want) in enumerate(PAYLOADS) if want is None]
+    assert {r.offset: r.reason for r in rejected.collect()} == {i: w for i, (_, w) in enumerate(PAYLOADS) if w}
+
+
+def test_published_json_lines_parse_back(spark, sf):
+    from quayside.plans import accounts
+
+    lines = accounts.stream_publish_json(spark, sf)
+    source = spark.read.parquet(f"{sf}/accounts.parquet")
+    parsed = lines.select(F.from_json("line", source.schema).alias("r")).select("r.*")
+    assert sorted(map(tuple, parsed.collect())) == sorted(map(tuple, source.collect()))
+    assert lines.where(F.col("line").contains("\n")).count() == 0
+    keys = lines.select(F.json_object_keys("line").alias("k")).distinct().collect()
+    assert [sorted(r.k) for r in keys] == [sorted(source.columns)]
