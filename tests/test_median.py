@@ -46,3 +46,13 @@ def test_approx_median_rank_error(spark):
         ranks = [i + 1 for i, v in enumerate(vals) if v == r.approx_median]
         assert r.n == n
         assert any(abs(rank - target) <= math.ceil(n / 1000) for rank in ranks)
+
+
+def test_exact_median_on_a_hot_value(spark):
+    rng = random.Random(5)
+    values = [7.0] * 4000 + [float(rng.randint(0, 5)) for _ in range(3000)] + [float(rng.randint(9, 20)) for _ in range(3001)]
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(4)
+    assert median.exact_median_value(df, "v", exact_rows=10, accuracy=100) == float(np.median(values))
+    skewed = [1.0] * 5000 + [2.0] * 5000
+    df2 = spark.createDataFrame([(v,) for v in skewed], "v double")
+    assert median.exact_median_value(df2, "v", exact_rows=10, accuracy=100) == 1.5
