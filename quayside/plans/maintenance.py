@@ -140,3 +140,43 @@ FROM posts_landing l JOIN posts_history h USING (id)
 WHERE l.author IS DISTINCT FROM h.author OR l.tweet IS DISTINCT FROM h.tweet
    OR l.rate IS DISTINCT FROM h.rate OR l.time_extract IS DISTINCT FROM h.time_extract
 """
+
+
+def landing_rollover_report(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """What the next rollover would do, as one row of counts, without changing anything.
+
+    ``to_insert``: landing ids history lacks; ``already_same``: landing rows
+    history holds unchanged; ``conflicts``: ids history holds with other
+    values (history's version is kept); ``kept_in_landing``: rows the reset
+    keeps; ``null_keys``: rows that would stop the rollover.
+    """
+    land = load_table(spark, base_dir, "posts_landing")
+    hist = load_table(spark, base_dir, "posts_history")
+    others = [c for c in land.columns if c != "id"]
+    stored = hist.select("id", *[F.col(c).alias(f"h_{c}") for c in others]).withColumn("_in_hist", F.lit(True))
+    tagged = land.join(stored, on="id", how="left")
+    same = F.lit(True)
+    for c in others:
+        same = same & F.col(c).eqNullSafe(F.col(f"h_{c}"))
+    keep = keep_recent(as_of)
+    return tagged.agg(
+        F.count_if(F.col("_in_hist").isNull() & F.col("id").isNotNull()).cast("bigint").alias("to_insert"),
+        F.count_if(F.col("_in_hist") & same).cast("bigint").alias("already_same"),
+        F.count_if(F.col("_in_hist") & ~same).cast("bigint").alias("conflicts"),
+        F.count_if(F.coalesce(keep, F.lit(False))).cast("bigint").alias("kept_in_landing"),
+        F.count_if(F.col("id").isNull()).cast("bigint").alias("null_keys"),
+    )
+
+
+LANDING_ROLLOVER_REPORT_SQL = """
+SELECT count(*) FILTER (WHERE h.id IS NULL AND l.id IS NOT NULL) AS to_insert,
+  count(*) FILTER (WHERE h.id IS NOT NULL AND l.author IS NOT DISTINCT FROM h.author
+    AND l.tweet IS NOT DISTINCT FROM h.tweet AND l.rate IS NOT DISTINCT FROM h.rate
+    AND l.time_extract IS NOT DISTINCT FROM h.time_extract) AS already_same,
+  count(*) FILTER (WHERE h.id IS NOT NULL AND (l.author IS DISTINCT FROM h.author
+    OR l.tweet IS DISTINCT FROM h.tweet OR l.rate IS DISTINCT FROM h.rate
+    OR l.time_extract IS DISTINCT FROM h.time_extract)) AS conflicts,
+  count(*) FILTER (WHERE l.time_extract >= TIMESTAMP '2026-03-09 12:00:00') AS kept_in_landing,
+  count(*) FILTER (WHERE l.id IS NULL) AS null_keys
+FROM posts_landing l LEFT JOIN posts_history h ON l.id = h.id
+"""

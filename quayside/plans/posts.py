@@ -157,3 +157,26 @@ SELECT author, count(*) AS posts, count(rate) AS rated, avg(rate) AS mean_rate,
        min(date_tweet) AS first_date, max(date_tweet) AS last_date
 FROM posts GROUP BY author
 """
+
+
+def posts_duplicate_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every post whose tweet is byte-equal to another post's, with its group's size and first id.
+
+    One row per post rather than an array of ids per text, so a text shared
+    by a huge number of posts never has to fit in one row.  Group sizes come
+    from a partial aggregation; the join back is planned adaptively (split
+    when a text is hot).  Ids are compared as text, so the first id is the
+    smallest in text order.
+    """
+    df = posts(spark, base_dir).where(F.col("tweet").isNotNull())
+    groups = df.groupBy("tweet").agg(
+        F.count(F.lit(1)).cast("bigint").alias("copies"), F.min("id").alias("first_id")
+    ).where(F.col("copies") > 1)
+    return df.join(groups, on="tweet", how="inner").select("id", "first_id", "copies")
+
+
+POSTS_DUPLICATE_TEXTS_SQL = """
+SELECT p.id, g.first_id, g.copies FROM posts p JOIN (
+  SELECT tweet, count(*) AS copies, min(id) AS first_id FROM posts
+  WHERE tweet IS NOT NULL GROUP BY tweet HAVING count(*) > 1) g USING (tweet)
+"""
