@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quayside.operators.columns import present
+from quayside.session import shared_dir
 
 
 def _present_values(df: DataFrame, column: str) -> DataFrame:
@@ -98,37 +99,132 @@ def exact_median(df: DataFrame, column: str, name: str | None = None, **kwargs)
     return spark.range(1).select(F.lit(value).cast("double").alias(name or f"{column}_median"))
 
 
+GRID = 1000  # percentages per narrowing round: 0, 1/GRID, ..., 1
+
+
+def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with NULL equal to NULL, so that NULL-keyed groups take part."""
+    renamed = right.select(
+        *[F.col(k).alias(f"_r_{k}") for k in keys], *[F.col(c) for c in right.columns if c not in keys]
+    )
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def _bracket_ranks(hist: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pick the values at ranks ``k1`` and ``k2`` of each key from its bracket histogram.
+
+    ``hist`` holds ``(keys, v, n, below, k1, k2)`` restricted to each key's
+    bracket; a running count over the bracket's distinct values (plus the
+    rows below the bracket) finds both ranks.
+    """
+    running = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.withColumn("upto", F.col("below") + F.sum("n").over(running))
+    at = lambda k: F.when((F.col("upto") >= F.col(k)) & (F.col("upto") - F.col("n") < F.col(k)), F.col("v"))
+    return ranked.groupBy(*keys).agg(F.max(at("k1")).alias("_v1"), F.max(at("k2")).alias("_v2"))
+
+
 def grouped_exact_median(
-    df: DataFrame, keys: Sequence[str], column: str, name: str | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    name: str | None = None,
+    exact_values: int = 1_000_000,
+    accuracy: int = 10_000,
+    max_rounds: int = 6,
 ) -> DataFrame:
-    """Exact median of the present values of ``column`` per key.
-
-    Values are counted per ``(key, value)`` first (partial aggregation), then
-    a running count over each key's distinct values finds the middle ranks.
-    Keys whose values are all missing get NULL.
+    """Exact median of the present values of ``column`` per key (NULL if a key has none).
+
+    Values are counted per ``(key, value)`` first (partial aggregation).  A
+    key with at most ``exact_values`` distinct values is ranked directly by
+    a running count over them.  A wider key (a hot key of continuous values)
+    first narrows a bracket around its middle ranks: each round takes a
+    grid of ``percentile_approx`` quantiles inside the current bracket and
+    keeps the two grid points around the target ranks, checked with exact
+    counts from the histogram, until the bracket holds few enough distinct
+    values.  No task ever ranks more than ``exact_values`` values of a key
+    (unless the sketch stops narrowing after ``max_rounds``).
     """
     name = name or f"{column}_median"
-    val = F.when(present(df, column), F.col(column))
-    hist = df.select(*keys, val.alias("v")).groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("n"))
-    by_key = Window.partitionBy(*keys)
-    running = by_key.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    present_n = F.when(F.col("v").isNotNull(), F.col("n")).otherwise(F.lit(0))
-    ranked = (
-        hist.withColumn("total", F.sum(present_n).over(by_key))
-        .withColumn("upto", F.sum(present_n).over(running))
-        .withColumn("k1", F.floor((F.col("total") + 1) / 2))
-        .withColumn("k2", F.floor(F.col("total") / 2) + 1)
-    )
-    lo = F.when(
-        F.col("v").isNotNull() & (F.col("upto") >= F.col("k1")) & (F.col("upto") - F.col("n") < F.col("k1")),
-        F.col("v"),
+    keys = list(keys)
+    shared_dir(df.sparkSession)  # reliable checkpoints go to the shared folder
+    # Missing values stay as one NULL row per key, so keys without values keep a row.
+    vals = df.select(*keys, F.when(present(df, column), F.col(column)).alias("v"))
+    hist = vals.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    sizes = (
+        hist.where(F.col("v").isNotNull())
+        .groupBy(*keys)
+        .agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct"))
     )
-    hi = F.when(
-        F.col("v").isNotNull() & (F.col("upto") >= F.col("k2")) & (F.col("upto") - F.col("n") < F.col("k2")),
-        F.col("v"),
+    state = sizes.select(
+        *keys,
+        F.floor((F.col("total") + 1) / 2).alias("k1"),
+        (F.floor(F.col("total") / 2) + 1).alias("k2"),
+        F.lit(None).cast(hist.schema["v"].dataType).alias("lo"),
+        F.lit(None).cast(hist.schema["v"].dataType).alias("hi"),
+        F.lit(0).cast("bigint").alias("below"),
+        F.col("total").alias("inside"),
+        F.col("distinct").alias("inside_distinct"),
     )
-    return ranked.groupBy(*keys).agg(
-        ((F.max(lo).cast("double") + F.max(hi).cast("double")) / 2).alias(name)
+    in_bracket = (F.col("lo").isNull() | (F.col("v") >= F.col("lo"))) & (F.col("hi").isNull() | (F.col("v") <= F.col("hi")))
+    grid = [i / GRID for i in range(GRID + 1)]
+    eps = 1.0 / accuracy
+    for _ in range(max_rounds):
+        wide = state.where(F.col("inside_distinct") > exact_values)
+        if wide.isEmpty():
+            break
+        # One row per wide key: few, since each holds more than exact_values distinct values.
+        wide = F.broadcast(wide.select(*keys, "k1", "k2", "lo", "hi", "below", "inside"))
+        rows = _join_keys(vals, wide, keys).where(in_bracket)
+        quantiles = rows.groupBy(*keys).agg(F.percentile_approx("v", grid, accuracy).alias("q"))
+        r1 = (F.col("k1") - F.col("below")) / F.col("inside")
+        r2 = (F.col("k2") - F.col("below")) / F.col("inside")
+        lo_i = F.greatest(F.lit(0), F.floor((r1 - 2 * eps) * GRID)).cast("int") + 1
+        hi_i = F.least(F.lit(GRID), F.ceil((r2 + 2 * eps) * GRID)).cast("int") + 1
+        proposal = _join_keys(wide, quantiles, keys).select(
+            *keys, F.element_at("q", lo_i).alias("new_lo"), F.element_at("q", hi_i).alias("new_hi")
+        )
+        counted = (
+            _join_keys(hist, F.broadcast(proposal), keys)
+            .groupBy(*keys)
+            .agg(
+                F.sum(F.when(F.col("v") < F.col("new_lo"), F.col("n")).otherwise(0)).alias("lt"),
+                F.sum(F.when(F.col("v").between(F.col("new_lo"), F.col("new_hi")), F.col("n")).otherwise(0)).alias("mid"),
+                F.count_if(F.col("v").between(F.col("new_lo"), F.col("new_hi"))).alias("mid_distinct"),
+                F.first("new_lo").alias("new_lo"),
+                F.first("new_hi").alias("new_hi"),
+            )
+        )
+        updated = _join_keys(state, counted, keys, "left")
+        holds = (
+            F.col("lt").isNotNull()
+            & (F.col("lt") < F.col("k1"))
+            & (F.col("lt") + F.col("mid") >= F.col("k2"))
+            & (F.col("mid_distinct") < F.col("inside_distinct"))
+        )
+        narrowing = F.col("lt").isNotNull()
+        state = updated.select(
+            *keys,
+            "k1",
+            "k2",
+            F.when(holds, F.col("new_lo")).otherwise(F.col("lo")).alias("lo"),
+            F.when(holds, F.col("new_hi")).otherwise(F.col("hi")).alias("hi"),
+            F.when(holds, F.col("lt")).otherwise(F.col("below")).alias("below"),
+            F.when(holds, F.col("mid")).otherwise(F.col("inside")).alias("inside"),
+            # a wide key whose bracket stopped shrinking is ranked as it is
+            F.when(holds, F.col("mid_distinct"))
+            .when(narrowing, F.lit(0))
+            .otherwise(F.col("inside_distinct"))
+            .alias("inside_distinct"),
+        ).checkpoint()
+    bracketed = _join_keys(hist.where(F.col("v").isNotNull()), state.select(*keys, "lo", "hi", "below", "k1", "k2"), keys)
+    bracketed = bracketed.where(in_bracket)
+    picked = _bracket_ranks(bracketed, keys)
+    all_keys = hist.select(*keys).distinct()
+    out = all_keys.join(picked, on=[all_keys[k].eqNullSafe(picked[k]) for k in keys], how="left")
+    return out.select(
+        *[all_keys[k] for k in keys],
+        ((picked["_v1"].cast("double") + picked["_v2"].cast("double")) / 2).alias(name),
     )
 
 

@@ -56,3 +56,22 @@ def test_exact_median_on_a_hot_value(spark):
     skewed = [1.0] * 5000 + [2.0] * 5000
     df2 = spark.createDataFrame([(v,) for v in skewed], "v double")
     assert median.exact_median_value(df2, "v", exact_rows=10, accuracy=100) == 1.5
+
+
+def test_grouped_median_narrows_wide_keys(spark):
+    rng = random.Random(21)
+    rows = []
+    for i in range(6000):  # a hot key of continuous values
+        rows.append(("hot", rng.random() * 1000))
+    for i in range(301):
+        rows.append(("warm", float(rng.randint(0, 40))))
+    rows += [(None, 1.0), (None, 4.0), ("empty", None), ("nan", float("nan"))]
+    rows += [("hot", 500.0)] * 700  # a repeated value near the middle
+    df = spark.createDataFrame(rows, "k string, v double").repartition(6)
+    want = {}
+    for k in {r[0] for r in rows}:
+        vals = [v for kk, v in rows if kk == k and v is not None and not math.isnan(v)]
+        want[k] = float(np.median(vals)) if vals else None
+    for exact_values in (1_000_000, 40):
+        out = median.grouped_exact_median(df, ["k"], "v", "m", exact_values=exact_values, accuracy=100)
+        assert {r.k: r.m for r in out.collect()} == want
