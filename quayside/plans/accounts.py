@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import keyed
+from quayside.operators import aggregate, keyed
 from quayside.session import new_run_dir
 from quayside.sources.tables import load_table
 
@@ -109,3 +109,19 @@ def stream_publish_json(spark: SparkSession, base_dir: str, topic_dir: str | Non
     lines = json_lines(load_table(spark, base_dir, "accounts"), "user_id")
     publish_lines(lines, topic_dir or new_run_dir(spark, "published_accounts"))
     return lines
+
+
+COUNT_COLUMNS = ["followers_count", "friends_count", "statuses_count"]
+
+
+def describe_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, sample standard deviation, min and max of the accounts' count columns, one row each."""
+    return aggregate.describe_columns(load_table(spark, base_dir, "accounts"), COUNT_COLUMNS)
+
+
+DESCRIBE_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean,"
+    f" CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS stddev,"
+    f" min({c})::DOUBLE AS min, max({c})::DOUBLE AS max FROM accounts"
+    for c in COUNT_COLUMNS
+)
