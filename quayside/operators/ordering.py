@@ -77,7 +77,9 @@ def with_position(
     An unpartitioned ``row_number()`` window would move every row into one
     task.  Instead the rows are range-partitioned on the sort keys and
     sorted within partitions, then checkpointed to the shared checkpoint
-    folder so that partition contents are fixed.  One small job counts the
+    folder so that partition contents are fixed.  The number of ranges is
+    ``num_partitions`` or ``spark.sql.shuffle.partitions`` (size it for the
+    data; adaptive execution coalesces ranges that turn out small).  One small job counts the
     rows of each partition (one number per partition reaches the Spark
     driver); a row's position is its partition's offset plus its index
     within the partition, both computed in a narrow projection.  The keys
@@ -85,9 +87,10 @@ def with_position(
     """
     spark = df.sparkSession
     shared_dir(spark)  # makes sure the checkpoint folder is set
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = sort_columns(keys, nulls_last)
-    ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    # Without an explicit count, adaptive execution may coalesce small range partitions.
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    ordered = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
     counts = dict(
         ordered.groupBy(F.spark_partition_id().alias("p")).count().select("p", "count").collect()
     )
