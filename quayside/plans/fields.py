@@ -266,8 +266,8 @@ def walkthrough_report(df: DataFrame) -> DataFrame:
     return figures.select(F.inline(rows))
 
 
-def field_csv_report(spark: SparkSession, csv_path: str) -> DataFrame:
+def field_csv_report(spark: SparkSession, csv_path: str, null_value: str | None = None) -> DataFrame:
     """The walkthrough over the six-field table read from CSV with a header and inferred types."""
-    df = read_csv_typed(spark, csv_path)
+    df = read_csv_typed(spark, csv_path, null_value=null_value)
     df = df.withColumns({c: F.col(c).cast("int") for c in ("field3", "field4", "field5")})
     return walkthrough_report(df)

@@ -15,6 +15,7 @@ def read_csv_typed(
     widen_integers: bool = True,
     nan_as_null: bool = True,
     schema: str | None = None,
+    null_value: str | None = None,
 ) -> DataFrame:
     """Read CSV files with a header row as a typed table.
 
@@ -23,9 +24,14 @@ def read_csv_typed(
     columns to ``INT`` when the sample fits; ``widen_integers`` turns them
     back into ``BIGINT`` so that identifiers keep a stable type.  ISO dates
     come back as dates.  ``nan_as_null`` makes NaN in floating columns a
-    NULL, the library's single form of "missing".
+    NULL, the library's single form of "missing".  By Spark's CSV
+    convention an empty field, quoted or not, reads as NULL; files written
+    with a ``null_value`` marker (see :func:`write_csv`) keep empty text
+    and NULL apart when read with the same marker.
     """
     reader = spark.read.option("header", True).option("mode", "FAILFAST")
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
     df = reader.csv(path)
     if widen_integers:
@@ -36,16 +42,19 @@ def read_csv_typed(
     return nan_to_null(df) if nan_as_null else df
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", null_value: str | None = None) -> None:
     """Write a DataFrame as CSV files with a header row (ISO dates, plain decimals).
 
     Leading and trailing spaces of text are kept (Spark trims them by
-    default when writing CSV).
+    default when writing CSV).  ``null_value`` writes NULL as that marker,
+    so that empty text survives a round trip.
     """
-    (
+    writer = (
         df.write.mode(mode)
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
     )
+    if null_value is not None:
+        writer = writer.option("nullValue", null_value)
+    writer.csv(path)
