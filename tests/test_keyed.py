@@ -1,17 +1,14 @@
 """Keyed writes on small catalog tables."""
 
-import uuid
-
 import pytest
 
 from quayside.operators import keyed
+from quayside.session import new_database
 
 
 @pytest.fixture()
 def db(spark):
-    name = f"keyed_{uuid.uuid4().hex[:8]}"
-    spark.sql(f"CREATE DATABASE {name}")
-    yield name
+    yield new_database(spark, "keyed")
 
 
 def target(spark, db):

@@ -7,12 +7,12 @@ import datetime as dt
 import math
 import os
 import tempfile
-import uuid
 import zlib
 
 from pyspark.sql import functions as F
 
 from quayside.operators import files
+from quayside.session import new_database
 from quayside.sources import archive
 from quayside.sources.catalog import count_tables_by_name, register_tables
 from quayside.sources.csv import read_csv_typed, write_csv
@@ -72,8 +72,7 @@ def test_csv_round_trip_keeps_text_and_types(spark):
 
 
 def test_catalog_counts_restore_current_database(spark, sf):
-    db = f"cat_{uuid.uuid4().hex[:8]}"
-    spark.sql(f"CREATE DATABASE {db}")
+    db = new_database(spark, "cat")
     before = spark.catalog.currentDatabase()
     register_tables(spark, db, sf, ["field_rows", "accounts"])
     counts = {r.table_name: r.row_count for r in count_tables_by_name(spark, db).collect()}
