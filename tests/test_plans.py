@@ -39,3 +39,28 @@ def test_no_python_in_aggregates(spark, sf):
 def test_partial_aggregation_before_shuffle(spark, sf):
     text = plan(fields.field_group_multi_agg(spark, sf))
     assert "partial_min" in text and "Exchange hashpartitioning" in text
+
+
+def test_keyed_jobs_never_gather_into_one_partition(spark, sf):
+    from quayside.plans import archive, maintenance
+
+    for df in (
+        fields.field_drop_duplicates(spark, sf),
+        fields.field_group_first(spark, sf),
+        fields.collect_field_values(spark, sf),
+        hotels.room_price_median(spark, sf),
+        hotels.hotel_price_approx_median(spark, sf),
+        posts.posts_author_rate_summary(spark, sf),
+        posts.posts_duplicate_texts(spark, sf),
+        feed.feed_status_parse(spark, sf),
+        feed.consumer_positions(spark, sf),
+        archive.archive_manifest(spark, sf),
+        maintenance.landing_history_conflicts(spark, sf),
+    ):
+        assert "SinglePartition" not in plan(df)
+
+
+def test_global_figures_merge_partial_aggregates(spark, sf):
+    for df in (fields.table_shape(spark, sf), posts.posts_row_count_checks(spark, sf)):
+        text = plan(df)
+        assert "Exchange SinglePartition" in text and "partial_count" in text
