@@ -100,6 +100,7 @@ def exact_median(df: DataFrame, column: str, name: str | None = None, **kwargs)
 
 
 GRID = 1000  # percentages per narrowing round: 0, 1/GRID, ..., 1
+BROADCAST_ROWS = 100_000
 
 
 def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -170,11 +171,15 @@ def grouped_exact_median(
     grid = [i / GRID for i in range(GRID + 1)]
     eps = 1.0 / accuracy
     for _ in range(max_rounds):
-        wide = state.where(F.col("inside_distinct") > exact_values)
-        if wide.isEmpty():
+        wide = state.where(F.col("inside_distinct") > exact_values).select(
+            *keys, "k1", "k2", "lo", "hi", "below", "inside"
+        )
+        wide_keys = wide.count()
+        if wide_keys == 0:
             break
-        # One row per wide key: few, since each holds more than exact_values distinct values.
-        wide = F.broadcast(wide.select(*keys, "k1", "k2", "lo", "hi", "below", "inside"))
+        # One row per wide key; broadcast only under a fixed limit.
+        if wide_keys <= BROADCAST_ROWS:
+            wide = F.broadcast(wide)
         rows = _join_keys(vals, wide, keys).where(in_bracket)
         quantiles = rows.groupBy(*keys).agg(F.percentile_approx("v", grid, accuracy).alias("q"))
         r1 = (F.col("k1") - F.col("below")) / F.col("inside")
@@ -185,7 +190,7 @@ def grouped_exact_median(
             *keys, F.element_at("q", lo_i).alias("new_lo"), F.element_at("q", hi_i).alias("new_hi")
         )
         counted = (
-            _join_keys(hist, F.broadcast(proposal), keys)
+            _join_keys(hist, F.broadcast(proposal) if wide_keys <= BROADCAST_ROWS else proposal, keys)
             .groupBy(*keys)
             .agg(
                 F.sum(F.when(F.col("v") < F.col("new_lo"), F.col("n")).otherwise(0)).alias("lt"),
