@@ -96,3 +96,18 @@ def test_published_json_lines_parse_back(spark, sf):
     assert lines.where(F.col("line").contains("\n")).count() == 0
     keys = lines.select(F.json_object_keys("line").alias("k")).distinct().collect()
     assert [sorted(r.k) for r in keys] == [sorted(source.columns)]
+
+
+def test_keyword_rule_matches_python_on_random_texts(spark):
+    import random
+
+    rng = random.Random(17)
+    # made-up fragments around the keyword: letters, digits, underscores, accents, marks, emoji
+    pieces = ["macaron", "MACARON", "Macarons", "macarón", "ma", "caron", " ", "_", "#", "2", "é", "ñ",
+              "́", "-", ".", "(", ")", "ü", "x", "😀", "\n", "ﬁ", "Ⅻ", "²"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 8))) for _ in range(3000)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.m for r in df.select("i", S.contains_keyword(F.col("t"), ["macaron"]).alias("m")).collect()}
+    pattern = S.python_keyword_pattern(["macaron"])
+    want = {i: bool(pattern.search(t.lower())) for i, t in enumerate(texts)}
+    assert got == want
