@@ -57,3 +57,49 @@ def test_failed_overwrite_keeps_new_rows_staged(spark, db, monkeypatch):
     staged = str(info.value).rsplit(" ", 1)[-1]
     assert sorted(tuple(r) for r in spark.table(staged).collect()) == [("1", "b"), ("2", "d")]
     assert sorted(tuple(r) for r in spark.table(t).collect()) == [("1", "a")]
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_random_arrivals_follow_the_model(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    stored = {str(k): f"s{k}" for k in rng.sample(range(30), 12)}
+    arrivals, seq = [], 0
+    for _ in range(60):
+        seq += 1
+        key = rng.choice([None] + [str(k) for k in range(30)])
+        row = (seq, key, f"v{seq}")
+        arrivals.append(row)
+        if rng.random() < 0.2:
+            arrivals.append(row)  # an exact replay of the same arrival
+    rng.shuffle(arrivals)
+    schema = "seq long, k string, v string"
+
+    upsert_db = new_database(spark, "model_upsert")
+    spark.createDataFrame(list(stored.items()), "k string, v string").write.saveAsTable(f"{upsert_db}.t")
+    out = keyed.upsert(spark, f"{upsert_db}.t", spark.createDataFrame(arrivals, schema), "k", "seq")
+    want = dict(stored)
+    for s, k, v in sorted(set(arrivals)):
+        if k is not None:
+            want[k] = v
+    assert {r.k: r.v for r in out.collect()} == want
+
+    insert_db = new_database(spark, "model_insert")
+    spark.createDataFrame(list(stored.items()), "k string, v string").write.saveAsTable(f"{insert_db}.t")
+    outcomes = keyed.insert_new(spark, f"{insert_db}.t", spark.createDataFrame(arrivals, schema), "k", "seq", f"{insert_db}.o")
+    seen, expected, table = set(), {}, dict(stored)
+    for s, k, v in sorted(set(arrivals)):
+        if k is None:
+            expected[s] = "null_key"
+        elif k in stored:
+            expected[s] = "key_exists"
+        elif k in seen:
+            expected[s] = "repeated_key"
+        else:
+            expected[s] = "inserted"
+            table[k] = v
+        if k is not None:
+            seen.add(k)
+    assert {r.seq: r.outcome for r in outcomes.collect()} == expected
+    assert {r.k: r.v for r in spark.table(f"{insert_db}.t").collect()} == table
