@@ -87,3 +87,37 @@ def test_reducers_native_and_python_agree(spark):
     assert native == python == {"a": 3.0, "b": 5.0, "c": None}
     spread = apply_reducer(df, ["k"], "v", lambda v, n: float(v.max() - v.min()), "m")
     assert {r.k: r.m for r in spread.collect()} == {"a": 9.0, "b": 0.0, "c": None}
+
+
+def test_grouped_operators_follow_a_model_on_random_rows(spark):
+    import random
+
+    rng = random.Random(23)
+    rows = [
+        (i, rng.choice(["a", "A", None]), rng.choice([1, 2, None]), rng.choice([None, 5, 7, 48]), rng.choice([None, "", "p", "q"]))
+        for i in range(400)
+    ]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "o int, k1 string, k2 int, v int, w string").repartition(5)
+    groups = {}
+    for row in sorted(rows):
+        groups.setdefault((row[1], row[2]), []).append(row)
+
+    dedup = {(r.k1, r.k2): r.o for r in aggregate.drop_duplicates(df, ["k1", "k2"], "o").collect()}
+    assert dedup == {k: g[0][0] for k, g in groups.items()}
+
+    first = {(r.k1, r.k2): (r.v, r.w) for r in aggregate.group_first(df, ["k1", "k2"], "o", ["v", "w"]).collect()}
+    pick = lambda g, c: next((x[c] for x in g if x[c] is not None), None)
+    assert first == {k: (pick(g, 3), pick(g, 4)) for k, g in groups.items()}
+
+    spec = {"v": ["min", "max", "first", "last"], "w": ["count"]}
+    multi = {(r.k1, r.k2): tuple(r)[2:] for r in aggregate.group_multi_agg(df, ["k1", "k2"], spec, "o").collect()}
+    model = {}
+    for k, g in groups.items():
+        vs = [x[3] for x in g if x[3] is not None]
+        model[k] = (min(vs, default=None), max(vs, default=None), vs[0] if vs else None, vs[-1] if vs else None,
+                    sum(x[4] is not None for x in g))
+    assert multi == model
+
+    arrays = {(r.k1, r.k2): r.values for r in aggregate.collect_values(df, ["k1", "k2"], "v").collect()}
+    assert arrays == {k: sorted(x[3] for x in g if x[3] is not None) for k, g in groups.items()}
