@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 
 from quayside.operators import median
 
@@ -75,3 +76,11 @@ def test_grouped_median_narrows_wide_keys(spark):
     for exact_values in (1_000_000, 40):
         out = median.grouped_exact_median(df, ["k"], "v", "m", exact_values=exact_values, accuracy=100)
         assert {r.k: r.m for r in out.collect()} == want
+
+
+@pytest.mark.parametrize("seed", [41, 42])
+def test_exact_median_random_with_forced_brackets(spark, seed):
+    rng = random.Random(seed)
+    values = [float(rng.choice([rng.randint(0, 30), rng.gauss(100, 40)])) for _ in range(rng.randint(2000, 6000))]
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(3)
+    assert median.exact_median_value(df, "v", exact_rows=25, accuracy=50) == float(np.median(values))

@@ -22,3 +22,20 @@ def test_head_rows_desc_nulls_last(spark):
     out = ordering.head_rows(df, [("d", False), ("id", True)], 3).collect()
     assert [(r.pos, r.id) for r in out] == [(1, "3"), (2, "4"), (3, "2")]
     assert ordering.head_rows(df, [("d", False), ("id", True)], 10).count() == 4
+
+
+def test_head_and_tail_follow_a_model_on_random_rows(spark):
+    rng = random.Random(31)
+    rows = [(i, rng.choice([None, 1, 2, 3]), rng.choice([None, "x", "y"])) for i in range(300)]
+    df = spark.createDataFrame(rows, "i long, a int, b string").repartition(4)
+    keys = [("a", False), ("b", True), ("i", True)]
+
+    def sort_key(r):
+        a, b, i = r[1], r[2], r[0]
+        return ((a is None, -(a or 0)), (b is None, b or ""), i)
+
+    model = sorted(rows, key=sort_key)
+    head = [(r.pos, r.i) for r in ordering.head_rows(df, keys, 7).collect()]
+    assert head == [(p + 1, r[0]) for p, r in enumerate(model[:7])]
+    tail = [(r.pos, r.i) for r in ordering.tail_rows(df, keys, 5).collect()]
+    assert tail == [(p + 1, r[0]) for p, r in enumerate(model[-5:])]
