@@ -68,4 +68,4 @@ def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def vector_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
-    return neighbours.nearest(load_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+    return neighbours.nearest(load_table(spark, base_dir, "embeddings"), "vec_id % 100 = 0", k=10)

@@ -101,6 +101,9 @@ def weigh_documents(
     margin are classes of their own and the others form one class together, as do
     missing values, so the table of combinations stays small.
 
+    Where margins contradict each other, say because a topic is written in one
+    language only, those with given targets are met and the others come near.
+
     ``keep`` is the share of tokens kept in all.  A hash of the id decides, so
     repeated rows are kept or left out together.  Null and empty texts have one
     token.  Other columns are ignored; an empty table gives no rows.
@@ -130,7 +133,7 @@ def weigh_documents(
         return rows.withColumns({"probability": F.lit(1.0), "sampled": F.lit(True)})
 
     codes, shares, totals = [], [], cells["n"].to_numpy("float64")
-    for m in MARGINS:
+    for m in sorted(MARGINS, key=lambda m: m in (targets or {})):
         code, values = pd.factorize(cells[f"_{m}"].astype(object).where(cells[f"_{m}"].notna(), None), use_na_sentinel=False)
         share = np.bincount(code, totals) ** flatten
         if targets and m in targets:

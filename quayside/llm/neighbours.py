@@ -91,9 +91,9 @@ def scan(query: np.ndarray, blocks: list[np.ndarray], limit: float, size: int) -
 
 
 def nearest(
-    vectors: DataFrame, queries: Column, k: int = 10, recall: float = 0.97, fit_rows: int = 20_000, test_queries: int = 200
+    vectors: DataFrame, queries: str, k: int = 10, recall: float = 0.97, fit_rows: int = 20_000, test_queries: int = 200
 ) -> DataFrame:
-    """The ``k`` nearest vectors by Euclidean distance for every row that ``queries`` picks.
+    """The ``k`` nearest vectors by Euclidean distance for every row that meets the SQL condition ``queries``.
 
     ``vectors`` has ``vec_id`` and ``embedding``.  Returns ``query_id``, ``rank``
     (from 1), ``vec_id`` and ``score``, the distance in double precision; ties
@@ -109,7 +109,7 @@ def nearest(
     """
     spark = vectors.sparkSession
     shared_dir(spark)
-    good = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v"), queries.alias("asks")).where(usable(F.col("v")))
+    good = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("v"), F.expr(queries).alias("asks")).where(usable(F.col("v")))
     lengths = good.groupBy(F.size("v").alias("d")).count().orderBy(F.desc("count"), "d").first()
     schema = "query_id long, rank int, vec_id long, score double"
     if lengths is None:
