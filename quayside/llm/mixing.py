@@ -9,6 +9,7 @@ the wanted total, is the probability with which its documents are sampled.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -29,27 +30,42 @@ def topic_vector(ids: bytes) -> np.ndarray:
     return counts / max(np.linalg.norm(counts), 1e-12)
 
 
-def fit_topics(docs: DataFrame, vocabulary: str, topics: int = 8, max_rows: int = 4_000, seed: int = 5) -> np.ndarray:
-    """Topic centres by k-means over about ``max_rows`` documents, picked by a hash of their id."""
+@dataclass
+class TopicModel:
+    """Topic centres, and the usual vector of each language, which is taken off so that topics cut across languages."""
+
+    centres: np.ndarray
+    usual: dict[str | None, np.ndarray]
+
+    def topic(self, ids: bytes, lang: str | None) -> int:
+        return int((self.centres @ (topic_vector(ids) - self.usual.get(lang, 0))).argmax())
+
+
+def fit_topics(docs: DataFrame, vocabulary: str, topics: int = 8, max_rows: int = 4_000, seed: int = 5) -> TopicModel:
+    """Topics by k-means over about ``max_rows`` documents, picked by a hash of their id."""
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = text_encoder(vocabulary)
         for b in batches:
-            yield pd.DataFrame({"v": [topic_vector(encode(t)).astype("f4").tobytes() for t in b["text"]]})
+            yield pd.DataFrame({"lang": b["lang"], "v": [topic_vector(encode(t)).astype("f4").tobytes() for t in b["text"]]})
 
     share = min(1.0, max_rows / max(1, docs.count()))
     picked = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("topic")), F.lit(1 << 30)) < int(share * (1 << 30)))
-    rows = sorted(bytes(r.v) for r in picked.select("text").mapInPandas(vectors, "v binary").collect())
-    x = np.array([np.frombuffer(r, "<f4") for r in rows]).reshape(len(rows), WIDTH)
-    if not len(x):
-        return np.zeros((1, WIDTH))
+    rows = picked.select("lang", "text").mapInPandas(vectors, "lang string, v binary").collect()
+    if not rows:
+        return TopicModel(np.zeros((1, WIDTH)), {})
+    rows = sorted(rows, key=lambda r: bytes(r.v))
+    x, langs = np.array([np.frombuffer(r.v, "<f4") for r in rows], "float64"), np.array([r.lang for r in rows], object)
+    usual = {lang: x[langs == lang].mean(axis=0) for lang in set(langs)}
+    x = x - np.array([usual[lang] for lang in langs])
+    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
     centres = x[np.random.default_rng(seed).permutation(len(x))[:topics]]
     for _ in range(25):
         nearest = (x @ centres.T).argmax(axis=1)
         sums = np.array([x[nearest == k].sum(axis=0) for k in range(len(centres))])
         size = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.where(size > 0, sums / np.maximum(size, 1e-12), centres)
-    return centres
+        centres = np.where(size > 1e-9, sums / np.maximum(size, 1e-12), centres)
+    return TopicModel(centres, usual)
 
 
 def rake(totals: np.ndarray, margins: list[np.ndarray], targets: list[np.ndarray], rounds: int = 200) -> np.ndarray:
@@ -109,17 +125,17 @@ def weigh_documents(
     token.  Other columns are ignored; an empty table gives no rows.
     """
     shared_dir(docs.sparkSession)
-    centres = fit_topics(docs, vocabulary)
+    model = fit_topics(docs, vocabulary)
 
     @F.pandas_udf("n_tokens long, topic int")
-    def profile(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def profile(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         encode = text_encoder(vocabulary)
-        for batch in texts:
-            ids = [encode(t) for t in batch]
-            topic = [int((centres @ topic_vector(x)).argmax()) for x in ids]
+        for texts, langs in batches:
+            ids = [encode(t) for t in texts]
+            topic = [model.topic(x, lang) for x, lang in zip(ids, langs, strict=True)]
             yield pd.DataFrame({"n_tokens": [len(x) // 4 + 1 for x in ids], "topic": topic})
 
-    shown = docs.select("doc_id", "source", "lang", profile("text").alias("p"))
+    shown = docs.select("doc_id", "source", "lang", profile("text", "lang").alias("p"))
     rows = shown.select("doc_id", "source", "lang", "p.topic", "p.n_tokens").checkpoint()
 
     classes: dict[str, Column] = {}
