@@ -88,7 +88,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     given = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias("y"))
     share = min(1.0, max_rows / max(1, given.count()))
     picked = given.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
-    return docs.select("doc_id", "text").join(picked, "doc_id")
+    # At most about max_rows ids and labels: the texts stay where they are.
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
 
 
 def fit_quality(
