@@ -48,7 +48,7 @@ class WordPieces(dict):
         self.wanted = wanted
 
     def __missing__(self, word: str) -> tuple[str, ...]:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         pieces = {word[:n] for n in PIECE_LETTERS} | {word + "."}
         self[word] = found = tuple(p for p in pieces if p in self.wanted)
