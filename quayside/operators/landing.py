@@ -63,7 +63,7 @@ def reset_table(spark: SparkSession, table: str, keep_where: Column | str | None
     """Empty ``table`` but keep its definition, restoring only rows matching ``keep_where``.
 
     The predicate is resolved against the table before anything changes.
-    The rows to keep are copied to ``<table>_tmp`` first, because Spark will
+    The rows to keep are copied to a table named for this run first, because Spark will
     not overwrite a table that the same query reads; the copy is dropped
     afterwards.
     """
@@ -71,13 +71,27 @@ def reset_table(spark: SparkSession, table: str, keep_where: Column | str | None
     if keep_where is None:
         overwrite_from(spark, table, None)
         return spark.table(table)
-    snap = f"{table}_tmp"
+    snap = f"{table}_kept_{uuid.uuid4().hex[:10]}"
     snapshot_table(spark, table, snap)
     overwrite_from(spark, table, _resolve(spark.table(snap), keep_where))
     spark.sql(f"DROP TABLE {snap}")
     return spark.table(table)
 
 
+#: Property that marks a table as a rollover's complete snapshot.
+SNAPSHOT_MARK = "quayside.rollover_snapshot"
+
+
+def _identity(spark: SparkSession, name: str) -> tuple:
+    """Catalog, database and table that a name stands for, however it is written."""
+    t = spark.catalog.getTable(name)
+    return t.catalog, tuple(t.namespace or ()), t.name
+
+
+def _is_marked(spark: SparkSession, name: str) -> bool:
+    return SNAPSHOT_MARK in {r.key for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+
+
 def _same_columns(a: DataFrame, b: DataFrame) -> bool:
     return [(f.name, f.dataType) for f in a.schema.fields] == [(f.name, f.dataType) for f in b.schema.fields]
 
@@ -95,26 +109,30 @@ def landing_rollover(
     1. Check: the landing name contains "landing" (unless ``force``), both
        tables exist, differ and have the same columns, ``keep_where``
        resolves, and landing has no NULL key.  Nothing is written before.
-    2. Snapshot landing under a per-run working name, then rename it to
-       ``<landing>_tmp``; the rename marks the snapshot complete.
+    2. Snapshot landing under a per-run working name, mark it complete with a
+       table property, and rename it to ``<landing>_tmp``.
     3. Insert the snapshot rows whose key history lacks (one per key).
     4. Overwrite landing with the snapshot rows matching ``keep_where``
        (NULL never matches), or empty it.
     5. Drop the snapshot.
 
-    A run that finds a complete snapshot resumes at step 3: steps 3 and 4
-    are safe to repeat, so a failure anywhere loses and duplicates nothing.
+    A run that finds a marked snapshot resumes at step 3: steps 3 and 4 are safe
+    to repeat, so a failure anywhere loses and duplicates nothing.  A table of
+    that name without the mark is somebody else's copy, maybe an old one; the
+    rollover refuses it before any write.
     """
     short = landing.split(".")[-1]
     if not force and "landing" not in short:
         raise RolloverError(f"{landing!r} does not look like a landing table; pass force=True")
-    if landing == history:
-        raise RolloverError("landing and history must differ")
     for name in (landing, history):
         if not spark.catalog.tableExists(name):
             raise RolloverError(f"table {name} does not exist")
+    if _identity(spark, landing) == _identity(spark, history):
+        raise RolloverError("landing and history must differ")
     done_snapshot = f"{landing}_tmp"
     resuming = spark.catalog.tableExists(done_snapshot)
+    if resuming and not _is_marked(spark, done_snapshot):
+        raise RolloverError(f"{done_snapshot} is no snapshot of a rollover; drop or rename it first")
     source_name = done_snapshot if resuming else landing
     source = spark.table(source_name)
     if not _same_columns(source, spark.table(history)):
@@ -129,6 +147,7 @@ def landing_rollover(
     if not resuming:
         wip = f"{landing}_tmp__wip_{uuid.uuid4().hex[:10]}"
         snapshot_table(spark, landing, wip)
+        spark.sql(f"ALTER TABLE {wip} SET TBLPROPERTIES ('{SNAPSHOT_MARK}' = 'complete')")
         spark.sql(f"ALTER TABLE {wip} RENAME TO {done_snapshot}")
 
     snap = spark.table(done_snapshot)
