@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 def newline() -> Column:
@@ -46,9 +46,30 @@ def payload_text(value: Column) -> Column:
     return strip_one_newline(value).cast("string")
 
 
+def parse_object(text: Column) -> Column:
+    """VARIANT of a text that is exactly one JSON object, else NULL.
+
+    The parser stops at the end of the first value and ignores what follows, so
+    the text is parsed as the first of two array elements: anything after the
+    object then breaks the array or adds elements to it.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    alone = F.try_variant_get(pair, "$[1]", "int").eqNullSafe(F.lit(0)) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(text.rlike(r"\A[ \t\r\n]*\{") & alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def parse_payload(value: Column) -> Column:
-    """VARIANT of the payload when it is valid UTF-8 JSON, else NULL."""
-    return F.when(F.is_valid_utf8(value), F.try_parse_json(payload_text(value)))
+    """VARIANT of the payload when it is valid UTF-8 and exactly one JSON object, else NULL."""
+    return F.when(F.is_valid_utf8(value), parse_object(payload_text(value)))
+
+
+def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """``df`` plus a parsed column that is worked out once a row, however often later steps use it.
+
+    Filters and projections are moved through ordinary columns and would repeat
+    the parse for each use; they stop at a generator.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
 
 
 def json_type(v: Column, path: str | None = None) -> Column:
@@ -57,10 +78,6 @@ def json_type(v: Column, path: str | None = None) -> Column:
     return F.schema_of_variant(target)
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(json_type(v).startswith("OBJECT<"), F.lit(False))
-
-
 def is_string(v: Column, path: str) -> Column:
     return F.coalesce(json_type(v, path) == F.lit("STRING"), F.lit(False))
 
@@ -86,7 +103,7 @@ def status_created_at(v: Column, path: str = "$.created_at") -> Column:
     parser does not read day names).
     """
     text = string_field(v, path)
-    return F.try_to_timestamp(F.substring(text, 5, 100), F.lit("MMM dd HH:mm:ss Z yyyy"))
+    return F.try_to_timestamp(F.substring(text, F.lit(5), F.char_length(text)), F.lit("MMM dd HH:mm:ss Z yyyy"))
 
 
 def quarantine_reason(value: Column, v: Column) -> Column:
@@ -98,7 +115,7 @@ def quarantine_reason(value: Column, v: Column) -> Column:
         F.when(value.isNull(), F.lit("null"))
         .when((F.octet_length(value) == 0) | (value == newline()), F.lit("empty"))
         .when(~F.is_valid_utf8(value), F.lit("encoding"))
-        .when(v.isNull() | ~is_object(v), F.lit("not_json"))
+        .when(v.isNull(), F.lit("not_json"))
         .when(~(is_number(v, "$.id") & is_string(v, "$.text")), F.lit("no_status"))
     )
 

@@ -17,6 +17,11 @@ PAYLOADS = [
     (b"\xff\xfe{}\n", "encoding"),
     (b'{"id": 1, "te', "not_json"),
     (b"[1, 2]\n", "not_json"),
+    (b'{"id": 1, "text": "a"} trailing\n', "not_json"),
+    (b'{"id": 1, "text": "a"}{"id": 2, "text": "b"}\n', "not_json"),
+    (b'{"id": 1, "text": "a"}, {"id": 2, "text": "b"}\n', "not_json"),
+    (b'{"id": 1, "text": "a"}],[0\n', "not_json"),
+    (b' {"id": 1, "text": "a"} \r\n', None),
     (b"hello\n", "not_json"),
     (b'{"delete": {"status": {"id": 5}}}\n', "no_status"),
     (b'{"id": "5", "text": "id is text"}\n', "no_status"),
