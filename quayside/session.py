@@ -49,3 +49,14 @@ def new_database(spark: SparkSession, label: str) -> str:
     location = f"{shared_dir(spark)}/quayside/warehouse/{name}.db"
     spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
     return name
+
+
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for ``path``, and the path as Hadoop takes it."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, at = file_system(spark, path)
+    return files.exists(at)
