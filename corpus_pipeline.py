@@ -51,7 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of at most 4096 tokens: the pieces of each document with their ids and places."""
-    return packing.pack_documents(docs, read_vocabulary(), capacity=4096, end_id=1, with_ids=True)
+    return packing.pack_documents(docs, read_vocabulary(), capacity=4096, end_id=1, group_bytes=4 << 20, with_ids=True)
 
 
 STAGES = [

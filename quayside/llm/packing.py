@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.tokens import text_encoder
+from quayside.llm.tokens import in_slices, text_encoder
 
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -67,7 +67,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = text_encoder(vocabulary), np.uint32(end_id).tobytes()
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 ids = encode(text) + end

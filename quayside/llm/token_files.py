@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.tokens import text_encoder
+from quayside.llm.tokens import in_slices, text_encoder
 
 FORMAT = {
     "compression": "zstd",
@@ -44,7 +44,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = text_encoder(vocabulary), np.uint32(end_id).tobytes()
         part, start = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in in_slices(batches):
             ids = [encode(t) + end for t in batch.column(1).to_pylist()]
             n = np.array([len(x) // 4 for x in ids], "int64")
             ends = np.cumsum(n)
