@@ -62,9 +62,10 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
-    # Few bytes now, but every fingerprint becomes 65 entries: deal them out before, not after.
+    # Few bytes now, but every fingerprint becomes 65 entries: deal them out first, by another key than they are grouped by,
+    # since an equal one would be merged with the grouping and its few partitions.
     parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    prints = prints.repartition(parts, "fp")
+    prints = prints.repartition(parts, F.xxhash64("fp"))
     balls = [F.sequence(F.lit(at), F.lit(at + SEGMENT - 1)) for at in range(0, BITS, SEGMENT)]
     owners = prints.select("fp", F.explode(F.concat(F.array(F.lit(-1)), *balls)).alias("bit"))
     one = F.lit(1).cast("long")
