@@ -6,7 +6,7 @@ compared or ranked.  Repeated rows are real observations and each counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.operators import aggregate, columns, filters, median
@@ -103,3 +103,27 @@ SELECT hotel_id, room_id, checkin, date_extract, sum(price) AS price_sum,
 FROM hotel_prices WHERE price > 100 AND NOT isnan(price)
 GROUP BY hotel_id, room_id, checkin, date_extract
 """
+
+
+def hotel_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean price of each room and check-in date per scrape, beside that of the scrape before."""
+    price = F.col("price")
+    stay = ["hotel_id", "room_id", "checkin"]
+    # The placeholder 99999 and prices that are not positive numbers are no prices.
+    priced = load_table(spark, base_dir, "hotel_prices").where((price > 0) & ~F.isnan(price) & (price != 99999))
+    means = priced.groupBy(*stay, "date_extract").agg(F.avg(price).alias("mean_price"))
+    earlier = Window.partitionBy(*stay).orderBy("date_extract")
+    before = means.withColumns(
+        {"previous_extract": F.lag("date_extract").over(earlier), "previous_price": F.lag("mean_price").over(earlier)}
+    )
+    return before.withColumn("change_ratio", F.col("mean_price") / F.col("previous_price"))
+
+
+HOTEL_PRICE_CHANGES_SQL = """
+WITH means AS (
+  SELECT hotel_id, room_id, checkin, date_extract, avg(price) AS mean_price FROM hotel_prices
+  WHERE price > 0 AND NOT isnan(price) AND price <> 99999 GROUP BY ALL)
+SELECT *, lag(date_extract) OVER w AS previous_extract, lag(mean_price) OVER w AS previous_price,
+       mean_price / lag(mean_price) OVER w AS change_ratio
+FROM means WINDOW w AS (PARTITION BY hotel_id, room_id, checkin ORDER BY date_extract)
+"""

@@ -180,3 +180,21 @@ SELECT p.id, g.first_id, g.copies FROM posts p JOIN (
   SELECT tweet, count(*) AS copies, min(id) AS first_id FROM posts
   WHERE tweet IS NOT NULL GROUP BY tweet HAVING count(*) > 1) g USING (tweet)
 """
+
+
+def posts_author_activity_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts per year and author, the author trimmed and in lower case, with the number of stored spellings."""
+    posts = load_table(spark, base_dir, "posts").select(F.col("author").alias("stored"), F.year("date_tweet").alias("year"))
+    author = F.lower(F.trim("stored"))
+    # Counting per spelling first merges a frequent author's rows before they are shuffled.
+    spelled = posts.groupBy("stored", "year").agg(F.count(F.lit(1)).alias("n"))
+    return spelled.groupBy(author.alias("author"), "year").agg(
+        F.sum("n").alias("posts"), F.count("stored").alias("stored_forms")
+    )
+
+
+POSTS_AUTHOR_ACTIVITY_BY_YEAR_SQL = """
+SELECT lower(trim(author, ' ')) AS author, year(date_tweet) AS year, count(*) AS posts,
+       count(DISTINCT author) AS stored_forms
+FROM posts GROUP BY 1, 2
+"""
