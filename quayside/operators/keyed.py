@@ -36,6 +36,11 @@ def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     return _pick_per_key(df.where(F.col(key).isNotNull()), key, order, latest=True)
 
 
+def earliest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
+    """The row with the smallest ``order`` for each non-null key (whole rows, nulls kept)."""
+    return _pick_per_key(df.where(F.col(key).isNotNull()), key, order, latest=False)
+
+
 def staging_name(target: str, label: str) -> str:
     """A per-run working table name beside ``target``."""
     return f"{target}__{label}_{uuid.uuid4().hex[:10]}"
@@ -88,10 +93,10 @@ def upsert(
     Returns the table afterwards.
     """
     columns = spark.table(target).columns
-    arrivals = updates.dropDuplicates([order])
-    rejects = arrivals.where(F.col(key).isNull()).withColumn("reason", F.lit("null key"))
+    rejects = updates.where(F.col(key).isNull()).dropDuplicates([order]).withColumn("reason", F.lit("null key"))
     _write_rejects(rejects, rejects_table)
-    winners = latest_per_key(arrivals.select(*columns, order), key, order).select(*columns)
+    # A replayed row cannot change the latest one, so only rejects need to be told apart from their replays.
+    winners = latest_per_key(updates.select(*columns, order), key, order).select(*columns)
     kept = spark.table(target).join(winners.select(key), on=key, how="left_anti")
     return replace_rows(spark, target, kept.unionByName(winners))
 
@@ -116,17 +121,19 @@ def classify_inserts(stored_keys: DataFrame, arrivals: DataFrame, key: str, orde
     The earliest arrival per key comes from a partial aggregation; the
     stored-key test is a join on the key, which the adaptive planner turns
     into a broadcast when the keys turn out small and splits when skewed.
+    Rows without a key stay out of the joins, where they would all meet in one task.
     """
-    first = arrivals.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(order).alias("_first"))
+    missing = arrivals.where(F.col(key).isNull()).withColumn(OUTCOME, F.lit("null_key"))
+    arrivals = arrivals.where(F.col(key).isNotNull())
+    first = arrivals.groupBy(key).agg(F.min(order).alias("_first"))
     stored = stored_keys.select(key).distinct().withColumn("_stored", F.lit(True))
     tagged = arrivals.join(first, on=key, how="left").join(stored, on=key, how="left")
     outcome = (
-        F.when(F.col(key).isNull(), "null_key")
-        .when(F.col("_stored"), "key_exists")
+        F.when(F.col("_stored"), "key_exists")
         .when(F.col(order) != F.col("_first"), "repeated_key")
         .otherwise("inserted")
     )
-    return tagged.withColumn(OUTCOME, outcome).drop("_first", "_stored")
+    return tagged.withColumn(OUTCOME, outcome).drop("_first", "_stored").unionByName(missing)
 
 
 def insert_new(

@@ -103,10 +103,11 @@ def posts_generate_upsert(
     """Generate ``n`` posts and write them by id, replacing stored rows; the table afterwards with ``source``."""
     generated = generate_posts(spark, n, seed)
     after = keyed.replace_by_key(spark, posts_table, generated, "id")
-    ids = spark.range(n).select(F.col("id").cast("string").alias("id"), F.lit("generated").alias("source"))
-    return after.join(ids, on="id", how="left").select(
-        "id", "author", "date_tweet", "tweet", "rate", F.coalesce("source", F.lit("existing")).alias("source")
-    )
+    # Generated ids are the numbers from 0 to n - 1 as plain decimal text.
+    number = F.col("id").try_cast("bigint")
+    is_generated = F.coalesce(number.between(0, n - 1) & (number.cast("string") == F.col("id")), F.lit(False))
+    source = F.when(is_generated, "generated").otherwise("existing")
+    return after.select("id", "author", "date_tweet", "tweet", "rate", source.alias("source"))
 
 
 def landing_history_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:

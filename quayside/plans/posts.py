@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import checks, filters, ordering
+from quayside.session import shared_dir
 from quayside.sources.tables import load_table
 
 POST_COLUMNS = ["id", "author", "date_tweet", "tweet", "rate"]
@@ -164,14 +165,15 @@ def posts_duplicate_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 
     One row per post rather than an array of ids per text, so a text shared
     by a huge number of posts never has to fit in one row.  Group sizes come
-    from a partial aggregation; the join back is planned adaptively (split
-    when a text is hot).  Ids are compared as text, so the first id is the
+    from a partial aggregation and are checkpointed, so that the join back
+    stands alone and the adaptive planner can split a hot text.  Ids are compared as text, so the first id is the
     smallest in text order.
     """
+    shared_dir(spark)
     df = posts(spark, base_dir).where(F.col("tweet").isNotNull())
     groups = df.groupBy("tweet").agg(
         F.count(F.lit(1)).cast("bigint").alias("copies"), F.min("id").alias("first_id")
-    ).where(F.col("copies") > 1)
+    ).where(F.col("copies") > 1).checkpoint()
     return df.join(groups, on="tweet", how="inner").select("id", "first_id", "copies")
 
 
