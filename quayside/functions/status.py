@@ -96,6 +96,17 @@ def long_field(v: Column, path: str) -> Column:
     return F.when(is_number(v, path), F.try_variant_get(v, path, "bigint"))
 
 
+def integer_field(v: Column, path: str) -> Column:
+    """A field written as a 64-bit whole number, NULL when absent or anything else."""
+    return F.when(F.coalesce(json_type(v, path) == F.lit("BIGINT"), F.lit(False)), F.try_variant_get(v, path, "bigint"))
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """An instant as UTC wall-clock time without a zone, whatever the session's zone is."""
+    epoch, zero = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.lit(0)
+    return epoch + F.make_dt_interval(zero, zero, zero, (F.unix_micros(instant) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)"))
+
+
 def status_created_at(v: Column, path: str = "$.created_at") -> Column:
     """``created_at`` text such as "Sun Mar 01 00:00:01 +0000 2026" as a UTC instant.
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions import status as S
 from quayside.operators import aggregate, keyed
 from quayside.session import new_run_dir
 from quayside.sources.tables import load_table
@@ -73,6 +74,43 @@ def keyed_migration(
     )
 
 
+def sightings(feed: DataFrame) -> DataFrame:
+    """What the newest status of each user in the feed says of them: ``user_id``, ``seen_at``, ``seen_name``, ``seen_followers``."""
+    parsed = S.with_parsed(feed.select("partition", "offset", "timestamp", "value"), "status", S.parse_payload(F.col("value")))
+    st = F.col("status")
+    seen = parsed.select(
+        S.integer_field(st, "$.user.id").alias("user_id"),
+        S.status_created_at(st).alias("created"),
+        S.string_field(st, "$.user.screen_name").alias("seen_name"),
+        S.integer_field(st, "$.user.followers_count").try_cast("int").alias("seen_followers"),
+        "timestamp", "partition", "offset",
+    ).where("created IS NOT NULL AND seen_name IS NOT NULL")
+    placed = seen.select(
+        "user_id", "seen_name", "seen_followers", S.utc_wall_clock(F.col("created")).alias("seen_at"),
+        F.struct("created", "timestamp", "partition", "offset").alias("place"),
+    )
+    return keyed.latest_per_key(placed, "user_id", "place").drop("place")
+
+
+def accounts_feed_refresh(spark: SparkSession, accounts_table: str, feed: DataFrame) -> DataFrame:
+    """Bring the accounts table up to date with the feed's newest statuses; the table afterwards.
+
+    An account last updated before its user's newest status takes the screen name
+    and, where given, the follower count from there.  Unknown users are added
+    with these figures alone.  Running it again changes nothing.
+    """
+    stored = spark.table(accounts_table)
+    both = stored.join(sightings(feed), "user_id", "full")
+    newer = F.col("seen_at").isNotNull() & (F.col("updated_at").isNull() | (F.col("updated_at") < F.col("seen_at")))
+    taken = {
+        "screen_name": F.col("seen_name"),
+        "followers_count": F.coalesce("seen_followers", "followers_count"),
+        "updated_at": F.col("seen_at"),
+    }
+    columns = [F.when(newer, taken[c]).otherwise(F.col(c)).alias(c) if c in taken else F.col(c) for c in stored.columns]
+    return keyed.replace_rows(spark, accounts_table, both.select(*columns))
+
+
 def json_lines(df: DataFrame, key: str) -> DataFrame:
     """Each row as one self-contained JSON object line, NULL fields kept.
 

@@ -35,7 +35,7 @@ def test_live_archive_folder(spark):
     listing = archive.list_files(spark, root)
     manifest = {os.path.basename(r.path): (r.file_no, r.is_last) for r in archive.archive_manifest(listing).collect()}
     assert manifest["10.json"] == (10, True) and manifest["9.json"] == (9, False)
-    lines = archive.block_lines(archive.decode_zlib_blocks(listing.where(F.col("path").endswith(".gz"))))
+    lines = archive.block_lines(archive.decode_lines(listing.where(F.col("path").endswith(".gz"))))
     assert [r.line for r in lines.orderBy("line_no").collect()] == ["a", "b"]
     statuses = archive.read_json_archive(spark, f"{root}/s0/json")
     assert sorted(r.status_id for r in statuses.collect()) == [1, 2, 3]
