@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.tokens import token_count
+from quayside.session import shared_dir
 
 #: Lengths summed together before their sums are added up, so no task orders all lengths.
 BLOCK = 4096
@@ -22,10 +23,12 @@ def length_histogram(docs: DataFrame, vocabulary: str, keys: Sequence[str] = (),
     """Documents per encoded length (and per ``keys``): ``n_tokens``, ``documents``.
 
     A null or empty text has the end token alone.  Repeated rows count each; a
-    null key is a group of its own.  An empty table gives no rows.
+    null key is a group of its own.  An empty table gives no rows.  The small
+    result is checkpointed, so that no later step encodes the texts again.
     """
+    shared_dir(docs.sparkSession)
     sized = docs.select(*keys, token_count(F.col("text"), vocabulary, end_tokens).alias("n_tokens"))
-    return sized.groupBy(*keys, "n_tokens").agg(F.count(F.lit(1)).alias("documents"))
+    return sized.groupBy(*keys, "n_tokens").agg(F.count(F.lit(1)).alias("documents")).checkpoint()
 
 
 def limits_table(histogram: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
