@@ -6,8 +6,10 @@ sequences with exactly g tokens free, and puts each piece where the sum of
 N(g) squared becomes smallest.  Open sequences then spread over all free
 lengths, so whatever length comes next finds a sequence that it fills.
 
-Documents are dealt by a hash of their id into groups of bounded text size and
-each group is packed by one task, so no task sees the whole corpus.
+Pieces are dealt by a hash of their document's id, their place in it and their
+content into groups of bounded text size.  Each group is packed by one task, so no
+task sees the whole corpus, nor all of a very long document or of an id that many
+rows share.
 """
 
 from __future__ import annotations
@@ -104,11 +106,11 @@ def pack_documents(
     total = docs.agg(F.sum(F.octet_length("text") + F.lit(1))).first()[0] or 0
     groups = total // group_bytes + 1
     pieces = cut_into_pieces(docs, vocabulary, capacity, end_id, with_ids)
-    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
+    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
     extra = ", ids array<int>" if with_ids else ""
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "piece"], ignore_index=True)
+        group = group.sort_values(["doc_id", "piece", "ids_crc32"], ignore_index=True)
         number, offset = place_by_squares(group["length"].to_numpy(), capacity)
         if with_ids:
             group["ids"] = [np.frombuffer(x, "<i4") for x in group["ids"]]

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quayside.llm import lengths, packing, token_files
@@ -81,6 +82,14 @@ def test_packing_loses_nothing(spark, docs):
         assert at <= 64
 
 
+def test_rows_that_share_an_id_are_packed_by_several_tasks(spark):
+    """Half the rows have no id and half one and the same; made-up texts."""
+    rows = spark.range(400).selectExpr("if(id % 2 = 0, 7L, NULL) AS doc_id", "concat('text number ', id) AS text")
+    packed = packing.pack_documents(rows, VOCABULARY, capacity=64, group_bytes=1000).selectExpr("*", "sequence_id >> 40 AS task")
+    tasks = {r.doc_id: r.tasks for r in packed.groupBy("doc_id").agg(F.count_distinct("task").alias("tasks")).collect()}
+    assert packed.count() == 400 and tasks[7] > 4 and tasks[None] > 4
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(1, 50), max_size=80))
 def test_sum_of_squares_places_each_piece_where_the_squares_become_smallest(sizes):
