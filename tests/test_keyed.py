@@ -103,3 +103,10 @@ def test_random_arrivals_follow_the_model(spark, seed):
             seen.add(k)
     assert {r.seq: r.outcome for r in outcomes.collect()} == expected
     assert {r.k: r.v for r in spark.table(f"{insert_db}.t").collect()} == table
+
+
+def test_rows_without_a_key_stay_out_of_the_joins(spark):
+    arrivals = spark.createDataFrame([(1, None), (2, None), (3, "a"), (4, "a"), (5, "b")], "load_seq long, id string")
+    stored = spark.createDataFrame([("b",), (None,)], "id string")
+    got = {r.load_seq: r.outcome for r in keyed.classify_inserts(stored, arrivals, "id", "load_seq").collect()}
+    assert got == {1: "null_key", 2: "null_key", 3: "inserted", 4: "repeated_key", 5: "key_exists"}
