@@ -2,8 +2,8 @@
 
 The rules look at one text: its words, symbols, repeated lines and repeated
 eight-word passages.  The cross-document part hashes normalised lines, counts in
-how many documents of a host each occurs, and takes lines above the limit out of
-every document but the first that has them.  A document with too little left is
+how many documents of a host each occurs, and takes lines above the limit, which
+follows the size of the host, out of every document but the first that has them.  A document with too little left is
 rejected.  Everything is built-in column functions; long texts stay in one row and
 are never multiplied by their passages.
 """
@@ -58,24 +58,30 @@ def text_facts(docs: DataFrame, host: str) -> DataFrame:
     )
 
 
-def recurring_lines(facts: DataFrame, max_documents: int) -> DataFrame:
-    """Lines found in over ``max_documents`` documents of a host: ``host``, ``key``, ``documents``, ``first`` document."""
+def recurring_lines(facts: DataFrame, rows: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+    """Lines found in over ``max_documents`` documents and over ``max_share`` of all ``rows`` of a host.
+
+    Returns ``host``, ``key``, ``documents`` and the ``first`` document.
+    """
     each = facts.select("host", "row", F.explode(F.array_distinct("lines.key")).alias("key"))
     counted = each.groupBy("host", "key").agg(F.count(F.lit(1)).alias("documents"), F.min("row").alias("first"))
-    return counted.where(F.col("documents") > max_documents)
+    hosts = rows.groupBy("host").agg(F.count(F.lit(1)).alias("size"))
+    several = counted.where(F.col("documents") > max_documents).join(hosts, "host")
+    return several.where(F.col("documents") > max_share * F.col("size")).drop("size")
 
 
 def judge_documents(
-    docs: DataFrame, host: str = "source", max_documents: int = 100, least_left: float = 0.3
+    docs: DataFrame, host: str = "source", max_documents: int = 4, least_left: float = 0.3, max_share: float = 0.01
 ) -> DataFrame:
     """Rule counts and verdict of every document.
 
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (under 20 words, or over
     30 % of them in repeated passages), ``kept`` and ``share_left``, the share of
-    its line characters that stays once lines found in over ``max_documents``
-    documents of the same host are removed.  ``kept`` is false for documents that
-    fail a rule or keep less than ``least_left``.
+    its line characters that stays once recurring lines are removed: those found
+    in over ``max_share`` of the documents of the same host, and in over
+    ``max_documents`` of them.  ``kept`` is false for documents that fail a rule or
+    keep less than ``least_left``.
 
     Null and empty texts have no words and fail.  Documents without a host form
     a host of their own.  Repeated rows count as documents each; a null
@@ -85,7 +91,7 @@ def judge_documents(
     host_name = F.coalesce(F.col("host"), F.lit(""))
     facts = text_facts(docs, host).withColumn("host", host_name).checkpoint().withColumn("row", F.monotonically_increasing_id())
     lines = facts.select("host", "row", F.explode("lines").alias("line")).select("host", "row", "line.key", "line.size")
-    cut = lines.join(recurring_lines(facts, max_documents), ["host", "key"]).where(F.col("row") != F.col("first"))
+    cut = lines.join(recurring_lines(facts, facts, max_documents, max_share), ["host", "key"]).where(F.col("row") != F.col("first"))
     lost = cut.groupBy("row").agg(F.sum("size").alias("lost"))
     size = F.aggregate("lines.size", F.lit(0).cast("long"), lambda total, n: total + n)
     left = F.when(size > 0, 1 - F.coalesce(F.col("lost"), F.lit(0)) / size).otherwise(F.lit(1.0))
@@ -97,8 +103,10 @@ def judge_documents(
     )
 
 
-def without_recurring_lines(docs: DataFrame, host: str = "source", max_documents: int = 100) -> DataFrame:
-    """``doc_id`` and ``text`` of every document, less the lines that recur in over ``max_documents`` of its host's.
+def without_recurring_lines(
+    docs: DataFrame, host: str = "source", max_documents: int = 4, max_share: float = 0.01
+) -> DataFrame:
+    """``doc_id`` and ``text`` of every document, less the recurring lines of its host, as ``judge_documents`` has them.
 
     The first document that has such a line keeps it, once for each time it stands there.
     """
@@ -107,7 +115,7 @@ def without_recurring_lines(docs: DataFrame, host: str = "source", max_documents
     lines = rows.select("doc_id", "host", "row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     lines = lines.withColumn("key", F.when(F.col("line").rlike(WORD), line_key(F.col("line"))))
     keyed = lines.where("key IS NOT NULL").groupBy("host", "row").agg(F.collect_list(F.struct("key")).alias("lines"))
-    marked = lines.join(recurring_lines(keyed, max_documents), ["host", "key"], "left")
+    marked = lines.join(recurring_lines(keyed, rows, max_documents, max_share), ["host", "key"], "left")
     stays = marked.where(F.col("first").isNull() | (F.col("first") == F.col("row")))
     texts = stays.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("at", "line"))).alias("lines"))
     return rows.select("doc_id", "row").join(texts, "row", "left").select(

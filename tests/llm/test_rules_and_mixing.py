@@ -49,6 +49,19 @@ def test_recurring_lines(spark):
     assert texts[3] == rows[3][1].replace("Shared  LINE 3\n", "")
 
 
+def test_recurring_lines_follow_host_size(spark):
+    own = lambda i: " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + k)}" for k in range(25))
+    menu = " ".join("menu" + chr(97 + k) * 12 for k in range(26))
+    rows = [(i, f"{menu}\n{own(i)}", "small") for i in range(6)]
+    rows += [(i, f"{menu}\n{own(i)}" if i < 106 else own(i), "large") for i in range(100, 700)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    verdict = {r.doc_id: r for r in line_rules.judge_documents(docs).collect()}
+    assert {i for i, r in verdict.items() if not r.kept} == {1, 2, 3, 4, 5}
+    assert all(verdict[i].share_left == 1 for i in range(100, 700))
+    texts = {r.doc_id: r.text for r in line_rules.without_recurring_lines(docs).collect()}
+    assert texts[0] == rows[0][1] and texts[3] == own(3) and texts[101] == f"{menu}\n{own(101)}"
+
+
 def test_raking_meets_every_margin():
     rng = np.random.default_rng(4)
     totals = rng.integers(1, 1000, 60).astype(float)
