@@ -22,8 +22,12 @@ WINDOW = 8
 
 
 def line_key(line: Column) -> Column:
-    """Hash of a line with case, digits and spacing evened out."""
-    return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D\d]+", " "))))
+    """Hash of a line with case and spacing evened out, and digits too if it has letters.
+
+    Lines of numbers alone differ by nothing but their digits, so these count there.
+    """
+    evened = F.when(line.rlike(r"\p{L}"), F.regexp_replace(line, r"[\x20\x09-\x0D\d]+", " "))
+    return F.xxhash64(F.lower(F.trim(F.coalesce(evened, F.regexp_replace(line, SPACE, " ")))))
 
 
 def text_facts(docs: DataFrame, host: str) -> DataFrame:

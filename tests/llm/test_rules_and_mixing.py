@@ -62,6 +62,15 @@ def test_recurring_lines_follow_host_size(spark):
     assert texts[0] == rows[0][1] and texts[3] == own(3) and texts[101] == f"{menu}\n{own(101)}"
 
 
+def test_number_lines_recur_only_if_equal(spark):
+    table = lambda i: "\n".join(f"{i * 1000 + k} {k * 7 + i}.{i}" for k in range(30))
+    rows = [(i, table(i), "h") for i in range(20)] + [(100 + i, table(50).replace(" ", " " * (i + 1)), "h") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    verdict = {r.doc_id: r for r in line_rules.judge_documents(docs).collect()}
+    assert {i for i, r in verdict.items() if not r.kept} == {101, 102, 103, 104, 105}
+    assert all(verdict[i].share_left == 1 for i in range(20))
+
+
 def test_raking_meets_every_margin():
     rng = np.random.default_rng(4)
     totals = rng.integers(1, 1000, 60).astype(float)
