@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.tokens import text_encoder
@@ -100,22 +100,76 @@ def sampling_rates(totals: np.ndarray, factors: np.ndarray, keep: float) -> np.n
     return np.minimum(1, high * factors)
 
 
+def rake_table(cells: DataFrame, keep: float, rounds: int = 200) -> DataFrame:
+    """``cells`` with the ``probability`` that ``rake`` and ``sampling_rates`` give, for any number of cells.
+
+    ``cells`` has a text column per margin, the tokens ``n``, and as ``share_0``,
+    ``share_1`` and so on the wanted share of the cell's value in each margin, in
+    the order of raking.
+    """
+    margins = [c for c in cells.columns if c != "n" and not c.startswith("share_")]
+    cells = cells.withColumn("factor", F.lit(1.0))
+    for _ in range(rounds):
+        for i, m in enumerate(margins):
+            now = F.sum(F.col("n") * F.col("factor"))
+            scale = F.coalesce(F.try_divide(F.first(f"share_{i}"), now), F.lit(1.0))
+            by = cells.groupBy(F.col(m).alias("value")).agg(scale.alias(f"scale_{i}"), (now > 0).alias(f"live_{i}"))
+            cells = cells.join(by, F.col(m).eqNullSafe(F.col("value"))).drop("value")
+            cells = cells.withColumn("factor", F.col("factor") * F.col(f"scale_{i}"))
+        cells = cells.checkpoint()
+        ends = [f(F.when(F.col(f"live_{i}"), F.col(f"scale_{i}"))) for i in range(len(margins)) for f in (F.min, F.max)]
+        found = cells.agg(*ends).first()
+        cells = cells.drop(*[f"{c}_{i}" for i in range(len(margins)) for c in ("scale", "live")])
+        if all(high - low < 1e-9 * high for low, high in zip(found[::2], found[1::2], strict=True)):
+            break
+    total, now = cells.agg(F.sum("n"), F.sum(F.col("n") * F.col("factor"))).first()
+    cells = cells.withColumn("factor", F.greatest(F.col("factor") * F.lit(total / now), F.lit(1e-12)))
+    rate, higher = 0.0, keep
+    while higher > rate * (1 + 1e-12):  # rises to the wanted total in a few steps, as ever more cells are kept whole
+        rate, whole = higher, F.col("factor") * F.lit(higher) >= 1
+        full, part = cells.agg(F.sum(F.when(whole, F.col("n"))), F.sum(F.when(~whole, F.col("n") * F.col("factor")))).first()
+        higher = (keep * total - (full or 0)) / part if part else rate
+    return cells.select(*margins, F.least(F.lit(1.0), F.col("factor") * F.lit(rate)).alias("probability"))
+
+
+def wanted_shares(cells: DataFrame, order: list[str], targets: Mapping[str, Mapping], flatten: float) -> DataFrame:
+    """``cells`` with the wanted share of each margin's value, as ``rake_table`` takes them."""
+    for i, m in enumerate(order):
+        values = cells.groupBy(F.col(m).alias("value")).agg(F.pow(F.sum("n"), F.lit(flatten)).alias("share"))
+        if m in targets:
+            given = [(str(k), float(v)) for k, v in targets[m].items()]
+            given = cells.sparkSession.createDataFrame(given, "value string, given double")
+            values = values.join(given, "value", "left").select("value", F.coalesce("given", F.lit(0.0)).alias("share"))
+        values = values.checkpoint()
+        share = F.col("share") / F.lit(values.agg(F.sum("share")).first()[0])
+        cells = cells.join(values.select("value", share.alias(f"share_{i}")), F.col(m).eqNullSafe(F.col("value"))).drop("value")
+    return cells.select(*order, "n", *[f"share_{i}" for i in range(len(order))]).checkpoint()
+
+
+def drawn(named: DataFrame, rates: DataFrame) -> DataFrame:
+    """The rows with the probability of their combination and whether they are sampled."""
+    same = F.col("_source").eqNullSafe(F.col("s")) & F.col("_lang").eqNullSafe(F.col("l")) & F.col("_topic").eqNullSafe(F.col("t"))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    rated = named.join(rates, same)
+    return rated.select("doc_id", *MARGINS, "n_tokens", "probability", (draw < F.col("probability")).alias("sampled"))
+
+
 def weigh_documents(
     docs: DataFrame,
     vocabulary: str,
     targets: Mapping[str, Mapping] | None = None,
     flatten: float = 0.7,
     keep: float = 0.7,
-    max_classes: int = 500,
+    max_local: int = 200_000,
 ) -> DataFrame:
     """Sampling probability of every document and whether it is sampled.
 
     Returns ``doc_id``, ``source``, ``lang``, ``topic``, ``n_tokens``,
     ``probability`` and ``sampled``.  ``targets`` maps a margin to the shares of
     its values; a margin without targets gets its own shares raised to
-    ``flatten``, which evens them out.  The ``max_classes`` largest values of a
-    margin are classes of their own and the others form one class together, as do
-    missing values, so the table of combinations stays small.
+    ``flatten``, which evens them out.  Every value of a margin is a class of its
+    own, and so are missing values.  Up to ``max_local`` combinations are raked in
+    one process and more as a distributed table, with the same result.
 
     Where margins contradict each other, say because a topic is written in one
     language only, those with given targets are met and the others come near.
@@ -138,19 +192,19 @@ def weigh_documents(
     shown = docs.select("doc_id", "source", "lang", profile("text", "lang").alias("p"))
     rows = shown.select("doc_id", "source", "lang", "p.topic", "p.n_tokens").checkpoint()
 
-    classes: dict[str, Column] = {}
-    for m in MARGINS:
-        largest = rows.where(F.col(m).isNotNull()).groupBy(m).agg(F.sum("n_tokens").alias("n")).orderBy(F.desc("n"), m)
-        own = [r[m] for r in largest.limit(max_classes).collect()]
-        classes[m] = F.when(F.col(m).isin(own), F.col(m).cast("string"))
-    named = rows.withColumns({f"_{m}": c for m, c in classes.items()})
-    cells = named.groupBy(*[f"_{m}" for m in MARGINS]).agg(F.sum("n_tokens").alias("n")).toPandas()
+    named = rows.withColumns({f"_{m}": F.col(m).cast("string") for m in MARGINS})
+    table = named.groupBy(*[F.col(f"_{m}").alias(m) for m in MARGINS]).agg(F.sum("n_tokens").cast("double").alias("n")).checkpoint()
+    order = sorted(MARGINS, key=lambda m: m in (targets or {}))
+    if table.count() > max_local:
+        rates = rake_table(wanted_shares(table, order, targets or {}, flatten), keep)
+        return drawn(named, rates.select(F.col("source").alias("s"), F.col("lang").alias("l"), F.col("topic").alias("t"), "probability"))
+    cells = table.toPandas()
     if cells.empty:
         return rows.withColumns({"probability": F.lit(1.0), "sampled": F.lit(True)})
 
     codes, shares, totals = [], [], cells["n"].to_numpy("float64")
-    for m in sorted(MARGINS, key=lambda m: m in (targets or {})):
-        code, values = pd.factorize(cells[f"_{m}"].astype(object).where(cells[f"_{m}"].notna(), None), use_na_sentinel=False)
+    for m in order:
+        code, values = pd.factorize(cells[m].astype(object).where(cells[m].notna(), None), use_na_sentinel=False)
         share = np.bincount(code, totals) ** flatten
         if targets and m in targets:
             wanted = {str(k): v for k, v in targets[m].items()}
@@ -163,11 +217,7 @@ def weigh_documents(
         [(*[None if pd.isna(v) else str(v) for v in r[:3]], float(r[3])) for r in cells.drop(columns="n").itertuples(index=False)],
         "s string, l string, t string, probability double",
     )
-    same = F.col("_source").eqNullSafe(F.col("s")) & F.col("_lang").eqNullSafe(F.col("l")) & F.col("_topic").eqNullSafe(F.col("t"))
-    # At most a class for each combination of three short lists.
-    rated = named.join(F.broadcast(rates), same)
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    return rated.select("doc_id", *MARGINS, "n_tokens", "probability", (draw < F.col("probability")).alias("sampled"))
+    return drawn(named, F.broadcast(rates))
 
 
 def sample_mixture(docs: DataFrame, vocabulary: str, **options) -> DataFrame:

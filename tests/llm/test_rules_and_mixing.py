@@ -95,6 +95,25 @@ def test_mixture_shares(spark, data_root):
     assert (drawn / drawn.sum()).tolist() == pytest.approx([0.25] * 4, abs=0.06)
 
 
+def test_every_source_is_a_class(spark):
+    rows = [(i, "a b c d", f"s{i % 700}", "en") for i in range(1400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    got = mixing.weigh_documents(docs, read_vocabulary(), keep=0.5).toPandas()
+    assert got.probability.to_numpy() == pytest.approx(0.5)
+    wanted = {"source": {f"s{i}": 1 + 2 * (i >= 650) for i in range(700)}}
+    got = mixing.weigh_documents(docs, read_vocabulary(), targets=wanted, keep=0.3).toPandas()
+    high = got.source.str[1:].astype(int) >= 650
+    assert got.probability[high].mean() == pytest.approx(3 * got.probability[~high].mean())
+
+
+def test_raking_as_a_table_gives_the_same(spark):
+    rows = [(i, "a b " * (i % 7 + 1), [None, "s1", "s2", "s3"][i * i % 4 + i % 3 % 2], ["en", "de", None][i % 5 % 3]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    for options in ({"keep": 0.8}, {"keep": 0.4, "targets": {"lang": {"en": 3, "de": 1}}}):
+        one, other = (mixing.weigh_documents(docs, read_vocabulary(), max_local=n, **options).toPandas().set_index("doc_id").sort_index() for n in (10**6, 0))
+        assert len(other) == 300 and other.probability.to_numpy() == pytest.approx(one.probability.to_numpy(), rel=1e-4, abs=1e-9)
+
+
 def test_mixing_odd_rows(spark):
     rows = [(1, None, None, None, 1), (None, "a b", "s", None, 1), (2, "", "s", "en", 1), (2, "", "s", "en", 1), (3, "x " * 90_000, None, "en", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, probability int")
