@@ -30,6 +30,10 @@ def topic_vector(ids: bytes) -> np.ndarray:
     return counts / max(np.linalg.norm(counts), 1e-12)
 
 
+def read_vectors(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), "<f4").reshape(-1, WIDTH).astype("float64")
+
+
 @dataclass
 class TopicModel:
     """Topic centres, and the usual vector of each language, which is taken off so that topics cut across languages."""
@@ -37,35 +41,78 @@ class TopicModel:
     centres: np.ndarray
     usual: dict[str | None, np.ndarray]
 
-    def topic(self, ids: bytes, lang: str | None) -> int:
-        return int((self.centres @ (topic_vector(ids) - self.usual.get(lang, 0))).argmax())
+    def centred(self, x: np.ndarray, langs: pd.Series) -> np.ndarray:
+        """Vectors less what is usual in their language, of length one."""
+        codes, names = pd.factorize(langs.astype(object).where(langs.notna(), None), use_na_sentinel=False)
+        x = x - np.array([self.usual[None if pd.isna(n) else n] for n in names]).reshape(-1, WIDTH)[codes]
+        return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
+    def topics(self, x: np.ndarray, langs: pd.Series) -> np.ndarray:
+        return (self.centred(x, langs) @ self.centres.T).argmax(axis=1)
 
-def fit_topics(docs: DataFrame, vocabulary: str, topics: int = 8, max_rows: int = 4_000, seed: int = 5) -> TopicModel:
-    """Topics by k-means over about ``max_rows`` documents, picked by a hash of their id."""
 
-    def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = text_encoder(vocabulary)
-        for b in batches:
-            yield pd.DataFrame({"lang": b["lang"], "v": [topic_vector(encode(t)).astype("f4").tobytes() for t in b["text"]]})
+def class_sums(profiles: DataFrame, model: TopicModel | None = None) -> dict[str | int | None, np.ndarray]:
+    """Sum of the vectors of each topic, or of each language without a ``model``, and last their number.
+
+    Every partition adds up its own rows first.  Sums are of whole numbers, so
+    they do not depend on the order of rows.
+    """
 
-    share = min(1.0, max_rows / max(1, docs.count()))
-    picked = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("topic")), F.lit(1 << 30)) < int(share * (1 << 30)))
-    rows = picked.select("lang", "text").mapInPandas(vectors, "lang string, v binary").collect()
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict = {}
+        for batch in batches:
+            for at in range(0, len(batch), 2_000):
+                b = batch.iloc[at : at + 2_000]
+                x, keys = read_vectors(b["v"]), b["lang"]
+                if model:
+                    x, keys = model.centred(x, keys), pd.Series(model.topics(x, keys))
+                codes, names = pd.factorize(keys.astype(object).where(keys.notna(), None), use_na_sentinel=False)
+                x = np.rint(np.column_stack([x, np.ones(len(x))]) * (1 << 20))
+                for k, name in enumerate(names):
+                    name = None if pd.isna(name) else str(name)
+                    sums[name] = sums.get(name, 0) + x[codes == k].sum(axis=0)
+        if sums:
+            yield pd.DataFrame({"key": list(sums), "total": [v.astype("int64") for v in sums.values()]})
+
+    parts = profiles.select("lang", "v").mapInPandas(add_up, "key string, total array<long>")
+    rows = parts.select("key", F.posexplode("total").alias("i", "x")).groupBy("key", "i").agg(F.sum("x").alias("x")).collect()
+    sums: dict = {}
+    for r in rows:
+        sums.setdefault(int(r.key) if model else r.key, np.zeros(WIDTH + 1))[r.i] = r.x / (1 << 20)
+    return sums
+
+
+def moved(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """The centres in the direction of their members' sums; those without members stay."""
+    size = np.linalg.norm(sums, axis=1, keepdims=True)
+    return np.where(size > 1e-9, sums / np.maximum(size, 1e-12), centres)
+
+
+def fit_topics(profiles: DataFrame, topics: int = 8, start_rows: int = 4_000, seed: int = 5, rounds: int = 25) -> TopicModel:
+    """Topics by k-means over the vectors ``v`` of all documents.
+
+    About ``start_rows`` of them give the centres to start from.  Rounds over all
+    documents then move the centres until they rest.
+    """
+    sums = class_sums(profiles)
+    model = TopicModel(np.zeros((1, WIDTH)), {lang: v[:-1] / v[-1] for lang, v in sums.items()})
+    share = min(1.0, start_rows / max(1, sum(v[-1] for v in sums.values())))
+    picked = profiles.where(F.pmod(F.xxhash64("doc_id", "v"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    rows = sorted(((bytes(r.v), r.lang) for r in picked.select("v", "lang").collect()), key=lambda r: (r[0], r[1] or ""))
     if not rows:
-        return TopicModel(np.zeros((1, WIDTH)), {})
-    rows = sorted(rows, key=lambda r: bytes(r.v))
-    x, langs = np.array([np.frombuffer(r.v, "<f4") for r in rows], "float64"), np.array([r.lang for r in rows], object)
-    usual = {lang: x[langs == lang].mean(axis=0) for lang in set(langs)}
-    x = x - np.array([usual[lang] for lang in langs])
-    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
+        return model
+    x = model.centred(read_vectors([v for v, _ in rows]), pd.Series([lang for _, lang in rows], dtype=object))
     centres = x[np.random.default_rng(seed).permutation(len(x))[:topics]]
-    for _ in range(25):
+    for _ in range(rounds):
         nearest = (x @ centres.T).argmax(axis=1)
-        sums = np.array([x[nearest == k].sum(axis=0) for k in range(len(centres))])
-        size = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.where(size > 1e-9, sums / np.maximum(size, 1e-12), centres)
-    return TopicModel(centres, usual)
+        centres = moved(centres, np.array([x[nearest == k].sum(axis=0) for k in range(len(centres))]))
+    for _ in range(rounds if share < 1 else 0):
+        model = TopicModel(centres, model.usual)
+        sums = class_sums(profiles, model)
+        centres = moved(centres, np.array([sums.get(k, np.zeros(WIDTH + 1))[:-1] for k in range(len(centres))]))
+        if np.abs(centres - model.centres).max() < 1e-3:
+            break
+    return TopicModel(centres, model.usual)
 
 
 def rake(totals: np.ndarray, margins: list[np.ndarray], targets: list[np.ndarray], rounds: int = 200) -> np.ndarray:
@@ -179,18 +226,23 @@ def weigh_documents(
     token.  Other columns are ignored; an empty table gives no rows.
     """
     shared_dir(docs.sparkSession)
-    model = fit_topics(docs, vocabulary)
 
-    @F.pandas_udf("n_tokens long, topic int")
-    def profile(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("n_tokens long, v binary")
+    def profile(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encode = text_encoder(vocabulary)
-        for texts, langs in batches:
-            ids = [encode(t) for t in texts]
-            topic = [model.topic(x, lang) for x, lang in zip(ids, langs, strict=True)]
-            yield pd.DataFrame({"n_tokens": [len(x) // 4 + 1 for x in ids], "topic": topic})
+        for texts in batches:
+            both = [(len(ids) // 4 + 1, topic_vector(ids).astype("<f4").tobytes()) for ids in map(encode, texts)]
+            yield pd.DataFrame(both, columns=["n_tokens", "v"])
+
+    shown = docs.select("doc_id", "source", "lang", profile("text").alias("p"))
+    profiles = shown.select("doc_id", "source", "lang", "p.n_tokens", "p.v").checkpoint()
+    model = fit_topics(profiles)
+
+    @F.pandas_udf("int")
+    def topic(vectors: pd.Series, langs: pd.Series) -> pd.Series:
+        return pd.Series(model.topics(read_vectors(vectors), langs), dtype="int32")
 
-    shown = docs.select("doc_id", "source", "lang", profile("text", "lang").alias("p"))
-    rows = shown.select("doc_id", "source", "lang", "p.topic", "p.n_tokens").checkpoint()
+    rows = profiles.select("doc_id", "source", "lang", topic("v", "lang").alias("topic"), "n_tokens").checkpoint()
 
     named = rows.withColumns({f"_{m}": F.col(m).cast("string") for m in MARGINS})
     table = named.groupBy(*[F.col(f"_{m}").alias(m) for m in MARGINS]).agg(F.sum("n_tokens").cast("double").alias("n")).checkpoint()

@@ -95,6 +95,21 @@ def test_mixture_shares(spark, data_root):
     assert (drawn / drawn.sum()).tolist() == pytest.approx([0.25] * 4, abs=0.06)
 
 
+def test_topics_rest_on_all_documents(spark):
+    rng = np.random.default_rng(3)
+    x = np.abs(rng.normal(size=(9_000, mixing.WIDTH))).astype("<f4")
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    langs = [None if i % 3_000 == 7 else "rare" if i % 4_500 == 1 else "en" for i in range(len(x))]
+    rows = [(i, lang, bytearray(v.tobytes())) for i, (lang, v) in enumerate(zip(langs, x, strict=True))]
+    profiles = spark.createDataFrame(rows, "doc_id long, lang string, v binary").repartition(5)
+    model = mixing.fit_topics(profiles, start_rows=50, rounds=2)
+    assert set(model.usual) == {"en", "rare", None} and len(model.centres) == 8
+    for lang, usual in model.usual.items():
+        assert usual == pytest.approx(x[[k == lang for k in langs]].mean(axis=0), abs=1e-5)
+    sums = mixing.class_sums(profiles, model)
+    assert sum(v[-1] for v in sums.values()) == len(x)
+
+
 def test_every_source_is_a_class(spark):
     rows = [(i, "a b c d", f"s{i % 700}", "en") for i in range(1400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
