@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import lengths, line_rules, mixing, neighbours, packing, quality, simhash, token_files, toxicity
+from quayside.llm import languages, lengths, line_rules, mixing, neighbours, packing, quality, simhash, token_files, toxicity
 from quayside.llm.tokens import read_vocabulary
 from quayside.session import new_run_dir
 from quayside.sources.tables import load_table
 
 
-#: Remainder of a document's id checksum whose labels are kept for testing, and the divisor.
-HELD_OUT, FOLDS = 1, 3
+def held_out(doc_id: str = "doc_id", folds: int = 3, fold: int = 1) -> Column:
+    """Whether a document's label is kept for testing, so that no model may learn from it.
 
-
-def held_out(doc_id: str = "doc_id") -> Column:
-    """Whether a document's label is kept for testing, so that no model may learn from it."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == HELD_OUT
+    True for one in ``folds`` documents: those whose id has the checksum remainder ``fold``.
+    """
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,3 +68,10 @@ def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     return neighbours.nearest(load_table(spark, base_dir, "embeddings"), "vec_id % 100 = 0", k=10)
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, learnt from those that are not held out."""
+    docs, kept = load_table(spark, base_dir, "documents"), held_out(folds=4, fold=2)
+    found = languages.identify_languages(docs, docs.where(~kept))
+    return found.select("doc_id", kept.alias("held_out"), "lang_pred", "score")
