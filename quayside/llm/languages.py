@@ -61,6 +61,27 @@ class SequenceTable:
         return held / np.sqrt(np.maximum(held.sum(axis=1, keepdims=True), 1))
 
 
+@dataclass
+class Landmarks:
+    """The landmark texts as packed bits, one for each sequence of the table."""
+
+    table: SequenceTable
+    bits: np.ndarray
+
+    def lengths(self) -> np.ndarray:
+        return np.sqrt(np.maximum(np.bitwise_count(self.bits).sum(axis=1), 1))
+
+    def kernel(self) -> np.ndarray:
+        """Likeness of every landmark to every other."""
+        common = np.array([np.bitwise_count(self.bits & own).sum(axis=1) for own in self.bits])
+        return common / np.outer(self.lengths(), self.lengths())
+
+    def presence(self, at: slice) -> np.ndarray:
+        """Scaled presence of the sequences in some landmarks, as ``SequenceTable.presence`` has it for texts."""
+        held = np.unpackbits(self.bits[at], axis=1, count=self.table.size)
+        return held / self.lengths()[at, None].astype("float32")
+
+
 @dataclass
 class LanguageModel:
     """Known sequences, the weight of each for every language, and the languages."""
@@ -110,41 +131,37 @@ def fit_languages(
     chosen = labelled_texts(known, sizes, each, "landmark").mapInPandas(held, "marks binary").collect()
     if not chosen:
         chosen = known.limit(each).select("text", "lang").mapInPandas(held, "marks binary").collect()
-    marks = np.array([np.unpackbits(np.frombuffer(r.marks, "u1")) for r in sorted(chosen)], "uint8")
+    marks = np.array([np.frombuffer(r.marks, "u1") for r in sorted(chosen)])
     # A sequence that one landmark alone holds says nothing about the likeness of landmarks.
-    shared = np.flatnonzero(marks.sum(axis=0, dtype="int64") >= min(2, len(marks)))
+    shared = np.flatnonzero(sum(np.unpackbits(m).astype("int64") for m in marks) >= min(2, len(marks)))
     column = np.full(1 << HASH_BITS, len(shared), "int32")
     column[shared] = np.arange(len(shared))
-    table = SequenceTable(column, len(shared))
-
-    stones = marks[:, shared].astype("float32")
-    stones /= np.sqrt(np.maximum(stones.sum(axis=1, keepdims=True), 1))
-    values, vectors = np.linalg.eigh((stones @ stones.T).astype("float64"))
+    stones = Landmarks(SequenceTable(column, len(shared)), np.array([np.packbits(np.unpackbits(m)[shared]) for m in marks]))
+    values, vectors = np.linalg.eigh(stones.kernel())
     good = values > 1e-6 * values.max()
-    project = (stones.T @ (vectors[:, good] / np.sqrt(values[good]))).astype("float32")
-    width = project.shape[1] + 1
+    project = vectors[:, good] / np.sqrt(values[good])
+    width, classes = project.shape[1] + 1, np.array(names, object)
+    # Every language weighs about the same, however many of its texts were picked.
+    share = np.array([1 / min(n, rows) / len(names) for n in sizes.values()])
 
     def normal_equations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((len(names), width, width + 1))
+        sums, others = np.zeros((width, width + len(names))), stones.presence(slice(None)).T
         for b in batches:
             for at in range(0, len(b), ROWS):
                 part = b.iloc[at : at + ROWS]
-                x = np.column_stack([table.presence(part["text"].tolist()) @ project, np.ones(len(part))]).astype("float64")
-                for k, name in enumerate(names):
-                    own = x[(part["lang"] == name).to_numpy()]
-                    sums[k] += np.column_stack([own.T @ own, own.sum(axis=0)])
+                own = part["lang"].to_numpy()[:, None] == classes
+                x = np.column_stack([stones.table.presence(part["text"].tolist()) @ others @ project, np.ones(len(part))])
+                sums += (x * (own @ share)[:, None]).T @ np.column_stack([x, np.where(own, 1, -1)])
         yield pd.DataFrame({"sums": [sums.tobytes()]})
 
     # One row per partition; a bounded sample fills a bounded number of them.
     sample = labelled_texts(known, sizes, rows, "fit")
-    parts = sample.coalesce(16).mapInPandas(normal_equations, "sums binary").collect()
-    sums = sum(np.frombuffer(p.sums).reshape(len(names), width, width + 1) for p in parts)
-    # Every language weighs the same, however many of its texts were picked.
-    sums = sums / np.maximum(sums[:, -1:, -1:], 1) / len(names)
-    squares, means = sums[:, :, :width].sum(axis=0), sums[:, :, width]
-    targets = 2 * means - means.sum(axis=0)  # 1 for the language itself, -1 for the rest
-    solved = np.linalg.solve(squares + ridge * np.eye(width) / width, targets.T)
-    return LanguageModel(table, (project @ solved[:-1]).astype("float32"), solved[-1], names)
+    parts = sample.coalesce(8).mapInPandas(normal_equations, "sums binary").collect()
+    sums = sum(np.frombuffer(p.sums).reshape(width, -1) for p in parts)
+    solved = np.linalg.solve(sums[:, :width] + ridge * np.eye(width) / width, sums[:, width:])
+    by_landmark = (project @ solved[:-1]).astype("float32")
+    weights = sum(stones.presence(slice(i, i + 1)).T @ by_landmark[i : i + 1] for i in range(len(marks)))
+    return LanguageModel(stones.table, weights, solved[-1], names)
 
 
 def language_of(text: Column, model: LanguageModel | None) -> Column:
