@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.tokens import text_encoder
+from quayside.llm.tokens import SLICE, text_encoder
 from quayside.session import shared_dir
 
 MARGINS = ("source", "lang", "topic")
@@ -24,7 +24,7 @@ MARGINS = ("source", "lang", "topic")
 WIDTH = 256
 
 
-def topic_vector(ids: bytes) -> np.ndarray:
+def topic_vector(ids: bytes | memoryview) -> np.ndarray:
     """Damped histogram of a text's token ids, of length one; zero for a text without tokens."""
     counts = np.sqrt(np.bincount(np.frombuffer(ids, "<u4") % WIDTH, minlength=WIDTH))
     return counts / max(np.linalg.norm(counts), 1e-12)
@@ -231,7 +231,8 @@ def weigh_documents(
     def profile(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encode = text_encoder(vocabulary)
         for texts in batches:
-            both = [(len(ids) // 4 + 1, topic_vector(ids).astype("<f4").tobytes()) for ids in map(encode, texts)]
+            tokens = (ids for at in range(0, len(texts), SLICE) for ids in encode(texts.iloc[at : at + SLICE]))
+            both = [(len(ids) // 4 + 1, topic_vector(ids).astype("<f4").tobytes()) for ids in tokens]
             yield pd.DataFrame(both, columns=["n_tokens", "v"])
 
     shown = docs.select("doc_id", "source", "lang", profile("text").alias("p"))

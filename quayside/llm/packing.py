@@ -71,8 +71,8 @@ def cut_into_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int
         encode, end = text_encoder(vocabulary), np.uint32(end_id).tobytes()
         for batch in in_slices(batches):
             rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = encode(text) + end
+            for doc, tokens in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist()), strict=True):
+                ids = b"".join([tokens, end])
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc, k, at // 4, len(part) // 4, zlib.crc32(part), *[part] * with_ids))

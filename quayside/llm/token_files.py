@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -45,12 +46,12 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
         encode, end = text_encoder(vocabulary), np.uint32(end_id).tobytes()
         part, start = TaskContext.get().partitionId(), 0
         for batch in in_slices(batches):
-            ids = [encode(t) + end for t in batch.column(1).to_pylist()]
-            n = np.array([len(x) // 4 for x in ids], "int64")
+            ids = encode(batch.column(1).to_pylist())
+            n = np.array([len(x) // 4 + 1 for x in ids], "int64")
             ends = np.cumsum(n)
             lists = pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], ends]), pa.int32()),
-                pa.Array.from_buffers(pa.int32(), int(n.sum()), [None, pa.py_buffer(b"".join(ids))]),
+                pa.Array.from_buffers(pa.int32(), int(n.sum()), [None, pa.py_buffer(b"".join(chain.from_iterable(zip(ids, repeat(end)))))]),
             )
             parts = pa.array(np.full(len(n), part), pa.int32())
             yield pa.RecordBatch.from_arrays(

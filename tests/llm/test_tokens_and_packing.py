@@ -1,5 +1,6 @@
 """Token counts, token files and packing against the tokenizers library used text by text."""
 
+import json
 import os
 import zlib
 
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quayside.llm import lengths, packing, token_files
+from quayside.llm import lengths, packing, token_files, tokens
 from quayside.llm.tokens import read_vocabulary, text_encoder
 from quayside.session import new_run_dir
 
@@ -40,15 +41,26 @@ def docs(spark):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(alphabet=st.sampled_from("aZ é́ßİΣ'sdt,.!<|>\n\t   1٣中😀")))
-def test_words_encoded_apart_give_the_ids_of_the_whole_text(text):
-    assert np.frombuffer(text_encoder(VOCABULARY)(text), "<u4").tolist() == plain_ids(text)[:-1]
+@given(st.lists(st.text(alphabet=st.sampled_from("aZ é́ßİΣ'sdt,.!<|>\n\t   1٣中😀")), max_size=4))
+def test_words_encoded_apart_give_the_ids_of_the_whole_text(texts):
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in text_encoder(VOCABULARY)(texts)]
+    assert got == [plain_ids(text)[:-1] for text in texts]
+
+
+def test_known_words_make_room(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_WORDS", 10)
+    words = tokens.WordIds(PLAIN, tokens.piece_pattern(json.loads(VOCABULARY)))
+    texts = [f"common word{chr(97 + i % 26)}{chr(97 + i // 26)}, other" for i in range(60)]
+    for text in texts:
+        words.make_room()
+        assert np.frombuffer(tokens.ids_of_texts(words, [text])[0], "<u4").tolist() == plain_ids(text)[:-1]
+    assert len(words) <= 13 and "common" in words
 
 
 def test_vocabulary_that_keeps_white_space_is_used_on_whole_texts():
     other = read_vocabulary(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     text = "Two words,\n and more"
-    assert np.frombuffer(text_encoder(other)(text), "<u4").tolist() == Tokenizer.from_str(other).encode(text).ids
+    assert np.frombuffer(text_encoder(other)([text])[0], "<u4").tolist() == Tokenizer.from_str(other).encode(text).ids
 
 
 def test_token_files_round_trip(spark, docs):
