@@ -35,6 +35,10 @@ PIECE_LETTERS = range(3, 9)
 find_words = re.compile(r"\w+").findall
 
 
+def words_of(text: str | None) -> list[str]:
+    return find_words((text or "").lower())
+
+
 def passage_signature(words: list[str], size: int = 5) -> int:
     """Smallest hash of all runs of ``size`` words: near copies nearly always share it."""
     runs = map(" ".join, zip(*(words[i:] for i in range(min(size, len(words)) or 1)), strict=False))
@@ -75,7 +79,7 @@ class SeverityModel:
 
     def strengths(self, texts: pd.Series) -> np.ndarray:
         pieces = WordPieces({f.split(" ")[0] for f in self.weights})
-        of = lambda t: sum(self.weights.get(f, 0.0) for f in text_features(find_words((t or "").lower()), pieces))
+        of = lambda t: sum(self.weights.get(f, 0.0) for f in text_features(words_of(t), pieces))
         return np.array([of(t) for t in texts], "float64")
 
     def expected(self, strengths: np.ndarray) -> np.ndarray:
@@ -112,7 +116,7 @@ def fit_ordinal(features: np.ndarray, grades: np.ndarray, rows: np.ndarray, pena
 
 
 def fit_severity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 40_000, max_features: int = 1_000, min_share: float = 0.01
+    docs: DataFrame, labels: DataFrame, max_rows: int = 40_000, min_share: float = 0.01
 ) -> SeverityModel | None:
     """Fit on about ``max_rows`` labelled documents (``labels``: ``doc_id``, ``toxic`` 0 or 1).
 
@@ -122,23 +126,20 @@ def fit_severity(
     bounds their number.  Returns None without toxic examples.
     """
 
-    def words_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            words = [find_words((t or "").lower()) for t in b["text"]]
-            signatures = [passage_signature(w) for w in words]
-            yield pd.DataFrame({"toxic": b["y"], "signature": signatures, "words": words})
+    @F.pandas_udf("long")
+    def signature(texts: pd.Series) -> pd.Series:
+        return pd.Series([passage_signature(words_of(t)) for t in texts], dtype="int64")
 
     def features_among(wanted: Container[str]):
         def show(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             pieces = WordPieces(wanted)
             for b in batches:
-                yield pd.DataFrame({"toxic": b["toxic"], "shown": [sorted(text_features(w, pieces)) for w in b["words"]]})
+                yield pd.DataFrame({"toxic": b["toxic"], "shown": [sorted(text_features(words_of(t), pieces)) for t in b["text"]]})
 
         return show
 
-    sample = labelled_sample(docs, labels, "toxic", max_rows).select("text", F.col("y").cast("int"))
-    worded = sample.mapInPandas(words_of, "toxic int, signature long, words array<string>")
-    rows = worded.dropDuplicates(["toxic", "signature"]).checkpoint()
+    sample = labelled_sample(docs, labels, "toxic", max_rows).select("text", F.col("y").cast("int").alias("toxic"))
+    rows = sample.withColumn("signature", signature("text")).dropDuplicates(["toxic", "signature"]).select("toxic", "text").checkpoint()
     sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic:
@@ -152,8 +153,7 @@ def fit_severity(
     usual = shown.where("toxic = 0").select(F.explode("shown").alias("f")).groupBy("f").agg(times.alias("n"))
     usual = {r.f: r.n for r in usual.collect()}
     ratio = {f: (n / toxic) / ((usual.get(f, 0) + 0.5) / max(clean, 1)) for f, n in candidates.items()}
-    typical = sorted((f for f in ratio if ratio[f] >= 8), key=lambda f: (-candidates[f] * np.log(ratio[f]), f))
-    vocabulary = typical[:max_features]
+    vocabulary = sorted(f for f in ratio if ratio[f] >= 8)
     if not vocabulary:
         return None
 
