@@ -19,10 +19,10 @@ FANOUT = 16
 
 
 def warc_records(pages: DataFrame, records_per_archive: int = 1000) -> DataFrame:
-    """Lay pages out as WARC 1.1 resource records: ``archive``, ``offset``, ``record_id``, ``record`` (bytes).
+    """Write pages as WARC 1.1 resource records: ``archive``, ``record_id``, ``record`` (bytes).
 
-    A hash of ``page_id`` picks the archive; records stand in it by ``page_id``,
-    equal ones by content.  A null URL or page is written as an empty one.
+    A hash of ``page_id`` picks the archive.  A null URL or page is written as an
+    empty one.
     """
     archives = pages.count() // records_per_archive + 1
     body = F.coalesce(F.col("html").cast("binary"), F.lit("").cast("binary"))
@@ -33,16 +33,22 @@ def warc_records(pages: DataFrame, records_per_archive: int = 1000) -> DataFrame
     )
     record = F.concat(head.cast("binary"), body, F.lit("\r\n\r\n").cast("binary"))
     archive = F.pmod(F.xxhash64("page_id"), F.lit(archives))
-    rows = pages.select(archive.alias("archive"), F.col("page_id").alias("record_id"), record.alias("record"))
-    before = Window.partitionBy("archive").orderBy("record_id", "record").rowsBetween(Window.unboundedPreceding, -1)
-    return rows.select(
-        "archive", F.coalesce(F.sum(F.octet_length("record")).over(before), F.lit(0)).alias("offset"), "record_id", "record"
-    )
+    return pages.select(archive.alias("archive"), F.col("page_id").alias("record_id"), record.alias("record"))
 
 
 def record_hashes(records: DataFrame) -> DataFrame:
-    """Leaves of the trees: ``archive``, ``offset``, ``record_id``, ``hash`` of every record."""
-    return records.select("archive", "offset", "record_id", F.sha2("record", 256).alias("hash"))
+    """Leaves of the trees: ``archive``, ``offset``, ``record_id``, ``hash`` of every record.
+
+    Records are hashed and measured where they are read.  If they do not say at which
+    ``offset`` they stand, they follow each other by ``record_id``, equal ones by hash;
+    only these small rows are put in order.  A null record has no hash and no length.
+    """
+    measured = F.sha2("record", 256).alias("hash")
+    if "offset" in records.columns:
+        return records.select("archive", "offset", "record_id", measured)
+    rows = records.select("archive", "record_id", measured, F.coalesce(F.octet_length("record"), F.lit(0)).cast("long").alias("size"))
+    before = Window.partitionBy("archive").orderBy("record_id", "hash").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.select("archive", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"), "record_id", "hash")
 
 
 def range_hashes(below: DataFrame, width: int) -> DataFrame:
@@ -62,7 +68,7 @@ def differing(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
 def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records in which a replica differs from the original.
 
-    Both sides are record tables as ``warc_records`` gives them.  Returns
+    Both sides are tables of ``record_hashes``.  Returns
     ``archive``, ``offset``, ``record_id``, ``fault`` (``changed``, ``missing``
     or ``extra`` in the replica) and both hashes.  Several records at one
     offset are compared in the order of their hashes.  A null record has no hash
@@ -71,7 +77,7 @@ def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
     """
     shared_dir(original.sparkSession)
     same_place = Window.partitionBy("archive", "offset").orderBy("hash")
-    sides = [record_hashes(r).withColumn("copy", F.row_number().over(same_place)).checkpoint() for r in (original, replica)]
+    sides = [r.withColumn("copy", F.row_number().over(same_place)).checkpoint() for r in (original, replica)]
     size = max((s.agg(F.max("offset")).first()[0] or 0) for s in sides)
     levels, width = [], RANGE
     trees = [s.select("archive", "offset", F.coalesce("hash", F.lit("")).alias("hash")) for s in sides]

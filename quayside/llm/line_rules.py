@@ -3,8 +3,8 @@
 The rules look at one text: its words, symbols, repeated lines and repeated
 eight-word passages.  The cross-document part hashes normalised lines, counts in
 how many documents of a host each occurs, and takes lines above the limit, which
-follows the size of the host, out of every document but the first that has them.  A document with too little left is
-rejected.  Everything is built-in column functions; long texts stay in one row and
+follows the size of the host, out of every document but the first that has them: the one
+with the smallest id.  A document with too little left is rejected.  Everything is built-in column functions; long texts stay in one row and
 are never multiplied by their passages.
 """
 
@@ -30,13 +30,19 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(F.coalesce(evened, F.regexp_replace(line, SPACE, " ")))))
 
 
+def standing() -> Column:
+    """What decides which document comes first: its id, or a hash of its text where it has none."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+
+
 def text_facts(docs: DataFrame, host: str) -> DataFrame:
     """Counts of the rules and the keyed lines of every text, in one pass over it."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    read = docs.select("doc_id", F.col(host).alias("host"), text.alias("text"), F.array_remove(F.split(text, SPACE), "").alias("words"))
+    read = docs.select("doc_id", F.col(host).alias("host"), text.alias("text"), standing().alias("standing"), F.array_remove(F.split(text, SPACE), "").alias("words"))
     counted = read.select(
         "doc_id",
         "host",
+        "standing",
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
@@ -55,7 +61,7 @@ def text_facts(docs: DataFrame, host: str) -> DataFrame:
     gaps = F.transform("at", lambda p, i: F.least(F.lit(WINDOW), F.coalesce(F.get("at", i + 1) - p, F.lit(WINDOW))))
     covered = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: total + gap)
     return found.select(
-        "doc_id", "host", "n_words", "word_chars", "n_symbols",
+        "doc_id", "host", "standing", "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).alias("n_repeat_words"),
         F.transform("lines", lambda x: F.struct(line_key(x).alias("key"), F.char_length(x).alias("size"))).alias("lines"),
@@ -65,10 +71,10 @@ def text_facts(docs: DataFrame, host: str) -> DataFrame:
 def recurring_lines(facts: DataFrame, rows: DataFrame, max_documents: int, max_share: float) -> DataFrame:
     """Lines found in over ``max_documents`` documents and over ``max_share`` of all ``rows`` of a host.
 
-    Returns ``host``, ``key``, ``documents`` and the ``first`` document.
+    Returns ``host``, ``key``, ``documents`` and the standing of the ``first`` document.
     """
-    each = facts.select("host", "row", F.explode(F.array_distinct("lines.key")).alias("key"))
-    counted = each.groupBy("host", "key").agg(F.count(F.lit(1)).alias("documents"), F.min("row").alias("first"))
+    each = facts.select("host", "standing", F.explode(F.array_distinct("lines.key")).alias("key"))
+    counted = each.groupBy("host", "key").agg(F.count(F.lit(1)).alias("documents"), F.min("standing").alias("first"))
     hosts = rows.groupBy("host").agg(F.count(F.lit(1)).alias("size"))
     several = counted.where(F.col("documents") > max_documents).join(hosts, "host")
     return several.where(F.col("documents") > max_share * F.col("size")).drop("size")
@@ -88,14 +94,15 @@ def judge_documents(
     keep less than ``least_left``.
 
     Null and empty texts have no words and fail.  Documents without a host form
-    a host of their own.  Repeated rows count as documents each; a null
+    a host of their own.  Repeated rows count as documents each but get equal
+    verdicts, so all rows of the first document keep its lines; a null
     ``doc_id`` is kept; other columns are ignored; an empty table gives no rows.
     """
     shared_dir(docs.sparkSession)
     host_name = F.coalesce(F.col("host"), F.lit(""))
     facts = text_facts(docs, host).withColumn("host", host_name).checkpoint().withColumn("row", F.monotonically_increasing_id())
-    lines = facts.select("host", "row", F.explode("lines").alias("line")).select("host", "row", "line.key", "line.size")
-    cut = lines.join(recurring_lines(facts, facts, max_documents, max_share), ["host", "key"]).where(F.col("row") != F.col("first"))
+    lines = facts.select("host", "row", "standing", F.explode("lines").alias("line")).select("host", "row", "standing", "line.key", "line.size")
+    cut = lines.join(recurring_lines(facts, facts, max_documents, max_share), ["host", "key"]).where(F.col("standing") != F.col("first"))
     lost = cut.groupBy("row").agg(F.sum("size").alias("lost"))
     size = F.aggregate("lines.size", F.lit(0).cast("long"), lambda total, n: total + n)
     left = F.when(size > 0, 1 - F.coalesce(F.col("lost"), F.lit(0)) / size).otherwise(F.lit(1.0))
@@ -114,13 +121,13 @@ def without_recurring_lines(
 
     The first document that has such a line keeps it, once for each time it stands there.
     """
-    rows = docs.select("doc_id", F.coalesce(host, F.lit("")).alias("host"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select("doc_id", F.coalesce(host, F.lit("")).alias("host"), F.coalesce("text", F.lit("")).alias("text"), standing().alias("standing"))
     rows = rows.checkpoint().withColumn("row", F.monotonically_increasing_id())
-    lines = rows.select("doc_id", "host", "row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    lines = rows.select("doc_id", "host", "row", "standing", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     lines = lines.withColumn("key", F.when(F.col("line").rlike(WORD), line_key(F.col("line"))))
-    keyed = lines.where("key IS NOT NULL").groupBy("host", "row").agg(F.collect_list(F.struct("key")).alias("lines"))
+    keyed = lines.where("key IS NOT NULL").groupBy("host", "row", "standing").agg(F.collect_list(F.struct("key")).alias("lines"))
     marked = lines.join(recurring_lines(keyed, rows, max_documents, max_share), ["host", "key"], "left")
-    stays = marked.where(F.col("first").isNull() | (F.col("first") == F.col("row")))
+    stays = marked.where(F.col("first").isNull() | (F.col("first") == F.col("standing")))
     texts = stays.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("at", "line"))).alias("lines"))
     return rows.select("doc_id", "row").join(texts, "row", "left").select(
         "doc_id", F.coalesce(F.array_join("lines.line", "\n"), F.lit("")).alias("text")

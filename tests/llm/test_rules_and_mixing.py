@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.llm import fixity, line_rules, mixing
 from quayside.llm.tokens import read_vocabulary
@@ -36,6 +37,38 @@ def test_rule_counts(spark, data_root):
     assert line_rules.judge_documents(docs.limit(0)).count() == 0
 
 
+def slow_kept(rows, max_documents=4, max_share=0.01, least_left=0.3):
+    """Verdicts from plain sets of documents for each line of a host."""
+
+    def key(line):
+        gap = r"[\x20\x09-\x0D\d]+" if any(c.isalpha() for c in line) else r"[\x20\x09-\x0D]+"
+        return re.sub(gap, " ", line).strip(" ").lower()
+
+    lines = {i: [x for x in (text or "").split("\n") if x.strip(" \t\n\x0b\x0c\r")] for i, text, _ in rows}
+    holders, size = {}, Counter(host or "" for _, _, host in rows)
+    for i, _, host in sorted(rows, key=lambda r: r[0]):
+        for k in {key(x) for x in lines[i]}:
+            holders.setdefault((host or "", k), []).append(i)
+    for i, text, host in rows:
+        common = [(holders[host or "", key(x)], len(x)) for x in lines[i]]
+        lost = sum(n for own, n in common if len(own) > max(max_documents, max_share * size[host or ""]) and own[0] != i)
+        words, *_, repeats = slow_counts(text)
+        failed = words < 20 or 100 * repeats > 30 * words
+        yield i, not failed and lost <= (1 - least_left) * sum(n for _, n in common)
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_verdicts_do_not_depend_on_partitions(spark, data_root, parts):
+    real = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").limit(400).collect()
+    notice = "\n".join(f"notice {chr(97 + k)} of all the pages of this one place" for k in range(12))
+    # Made-up documents: a notice that many share, alone or with a text of their own.
+    rows = [(r.doc_id, r.text if i % 3 else f"{notice}\n{r.text[: i % 2 * 400]}", r.source[:8]) for i, r in enumerate(real)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(parts, "text")
+    got = {r.doc_id: r.kept for r in line_rules.judge_documents(docs).collect()}
+    expected = dict(slow_kept(rows))
+    assert got == expected and 20 < sum(not k for k in expected.values()) < 380
+
+
 def test_recurring_lines(spark):
     own = lambda i: " ".join(chr(97 + i % 26) * (k + 2) + "qz"[i > 25] for k in range(25))
     rows = [(i, f"{own(i)}\nShared  LINE {i}\n{own(i)[::-1]}", "h1") for i in range(6)]
@@ -141,18 +174,29 @@ def test_mixing_odd_rows(spark):
 def test_audit_finds_exactly_the_damage(spark):
     pages = [(i, f"http://x/{i}", "<p>" + "y" * (i * 37 % 5000), "own") for i in range(900)] + [(5, None, None, "own"), (None, "u", "h", "own")]
     records = fixity.warc_records(spark.createDataFrame(pages, "page_id long, url string, html string, archive string"), 200).cache()
+    leaves = fixity.record_hashes(records).cache()
+    stored = records.withColumn("hash", F.sha2("record", 256)).join(leaves.drop("record_id"), ["archive", "hash"]).drop("hash").cache()
+    assert stored.count() == len(pages)
     # Made-up damage: altered, missing, extra and emptied records.
-    replica = records.where("record_id IS NULL OR record_id <> 17").selectExpr(
+    replica = stored.where("record_id IS NULL OR record_id <> 17").selectExpr(
         "archive", "offset", "record_id", "CASE WHEN record_id = 400 THEN cast('?' AS binary) WHEN record_id = 401 THEN NULL ELSE record END AS record"
     )
     extra = spark.createDataFrame([(2, 10**9, 7000, b"new")], "archive long, offset long, record_id long, record binary")
-    faults = {(r.record_id, r.fault) for r in fixity.audit_replicas(records, replica.unionByName(extra)).collect()}
+    damaged = fixity.record_hashes(replica.unionByName(extra))
+    faults = {(r.record_id, r.fault) for r in fixity.audit_replicas(leaves, damaged).collect()}
     assert faults == {(17, "missing"), (400, "changed"), (401, "changed"), (7000, "extra")}
-    assert fixity.audit_replicas(records, records).count() == 0
-    assert fixity.audit_replicas(records.limit(0), records.limit(0)).count() == 0
-    first = records.where("archive = 0").orderBy("offset").collect()
+    assert fixity.audit_replicas(leaves, fixity.record_hashes(stored)).count() == 0
+    assert fixity.audit_replicas(leaves.limit(0), leaves.limit(0)).count() == 0
+    first = stored.where("archive = 0").orderBy("offset").collect()
     at = 0
     for r in first:  # records follow each other without gaps, each with the length its header states
         head, body = bytes(r.record).split(b"\r\n\r\n", 1)
         assert r.offset == at and int(head.rsplit(b" ", 1)[1]) == len(body) - 4
         at += len(r.record)
+
+
+def test_audit_shuffles_no_records(spark):
+    pages = spark.createDataFrame([(1, "u", "h")], "page_id long, url string, html string")
+    plan = fixity.record_hashes(fixity.warc_records(pages))._jdf.queryExecution().executedPlan().toString()
+    above = plan[: plan.index("Exchange")]
+    assert "WARC" not in above and "sha2" not in above and "sha2" in plan
