@@ -1,15 +1,16 @@
 """Near-duplicate groups by SimHash fingerprints that differ in a few bits.
 
-Search by multi-index hashing: a fingerprint is cut into segments, the small
-Hamming ball around each segment's value is enumerated, and every member is
-looked up together with the untouched segments.  Two fingerprints within two
-bits of each other have a common entry (change one differing bit in each), and
-an entry's owners are within two bits of each other, so the table gives exactly
-the wanted links.
-
-An entry has 65 possible owners: itself and itself with one bit changed.  Owners
-are therefore kept as one bit mask per entry, which merges before the shuffle
-and stays the same size however many documents are alike.
+Search by multi-index hashing: every distinct fingerprint is stored under the value of
+each of its two segments.  If two fingerprints differ in at most two bits, then either
+a segment of theirs is equal or their first segments differ in one bit.  So the small
+Hamming ball around a fingerprint's first segment and its second segment as it stands
+are looked up, and what is found there is compared in full.
+
+A segment value that very many fingerprints share would make most of them meet.  Those
+that look such a value up are linked in another exact way: each is entered under itself
+and under itself with one bit changed, and fingerprints with a common entry are within
+two bits of each other.  An entry has 65 possible owners, kept as one bit mask, so it
+stays small however many documents are alike.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from quayside.llm.components import connected_components
 from quayside.session import shared_dir
 
 BITS, SEGMENT, SEED = 64, 32, 42
+#: Fingerprints that may be compared with each other because they share a segment value.
+CROWD = 200
 
 
 def fingerprint_of(text: str | None, shingle: int) -> int:
@@ -54,20 +57,50 @@ def fingerprint(text: Column, shingle: int = 3) -> Column:
     return of(text)
 
 
+def segment(number: int) -> Column:
+    """Value of one of the two segments of ``fp``."""
+    return F.shiftrightunsigned("fp", SEGMENT) if number else F.col("fp").bitwiseAND(F.lit((1 << SEGMENT) - 1))
+
+
+def dealt_out(prints: DataFrame) -> DataFrame:
+    """The fingerprints over all partitions: they are few bytes now, but each becomes dozens of rows.
+
+    The key is not the one they are grouped by, as the two steps would become one of few partitions.
+    """
+    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("fp"))
+
+
 def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Links between distinct fingerprints (column ``fp``) that differ in at most ``max_bits`` (1 or 2) bits.
 
-    Returns edges ``a``, ``b`` whose components are those of all such pairs:
-    each table entry links its owners to the smallest of them.
+    Returns edges ``a``, ``b`` whose components are those of all such pairs.
     """
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
-    # Few bytes now, but every fingerprint becomes 65 entries: deal them out first, by another key than they are grouped by,
-    # since an equal one would be merged with the grouping and its few partitions.
-    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    prints = prints.repartition(parts, F.xxhash64("fp"))
+    shared_dir(prints.sparkSession)
+    prints = dealt_out(prints).checkpoint()
+    key = lambda number, value: F.struct(F.lit(number).alias("segment"), value.alias("value"))
+    table = prints.select("fp", F.inline(F.array(*[key(n, segment(n)) for n in (0, 1)])))
+    flips = F.array(*[F.lit(flip).cast("long") for flip in [0] + [1 << i for i in range(SEGMENT * (max_bits - 1))]])
+    ball = F.transform(flips, lambda flip: key(0, segment(0).bitwiseXOR(flip)))
+    asked = prints.select("fp", F.inline(F.array_append(ball, key(1, segment(1)))))
+
+    sizes = table.groupBy("segment", "value").agg(F.count(F.lit(1)).alias("n"))
+    crowded = sizes.where(F.col("n") > CROWD).drop("n").checkpoint()
+    if crowded.isEmpty():
+        crossing = None
+    else:
+        crossing = links_by_changed_bits(asked.join(crowded, ["segment", "value"], "left_semi").select("fp").distinct(), max_bits)
+        table = table.join(crowded, ["segment", "value"], "left_anti")
+    met = asked.withColumnRenamed("fp", "a").join(table.withColumnRenamed("fp", "b"), ["segment", "value"])
+    close = met.where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).select("a", "b")
+    return close if crossing is None else close.unionByName(crossing)
+
+
+def links_by_changed_bits(prints: DataFrame, max_bits: int) -> DataFrame:
+    """The same links, from a table in which no entry is shared by many: each links its owners to the smallest of them."""
     balls = [F.sequence(F.lit(at), F.lit(at + SEGMENT - 1)) for at in range(0, BITS, SEGMENT)]
-    owners = prints.select("fp", F.explode(F.concat(F.array(F.lit(-1)), *balls)).alias("bit"))
+    owners = dealt_out(prints).select("fp", F.explode(F.concat(F.array(F.lit(-1)), *balls)).alias("bit"))
     one = F.lit(1).cast("long")
     flip = F.when(F.col("bit") < 0, F.lit(0).cast("long")).otherwise(F.call_function("shiftleft", one, F.col("bit")))
     entries = owners.select(F.col("fp").bitwiseXOR(flip).alias("entry"), flip.alias("flip"))
