@@ -51,10 +51,12 @@ def parse_object(text: Column) -> Column:
 
     The parser stops at the end of the first value and ignores what follows, so
     the text is parsed as the first of two array elements: anything after the
-    object then breaks the array or adds elements to it.
+    object then breaks the array or adds elements to it.  The second element is
+    a hash of the text, so no text can hold it and close the array itself.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    alone = F.try_variant_get(pair, "$[1]", "int").eqNullSafe(F.lit(0)) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    check = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), check.cast("string"), F.lit("]")))
+    alone = F.try_variant_get(pair, "$[1]", "bigint").eqNullSafe(check) & F.try_variant_get(pair, "$[2]", "variant").isNull()
     return F.when(text.rlike(r"\A[ \t\r\n]*\{") & alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from quayside.functions import status as S
 from quayside.operators import keyed
 from quayside.session import path_exists
-from quayside.streaming.topic import POSITION, attempt_dir, own_attempt, run_once
+from quayside.streaming.positions import POSITION, attempt_dir, own_attempt
+from quayside.streaming.topic import run_once
 
 SEEN = "seen struct<timestamp: timestamp, partition: int, offset: long>"
 MENTION_SCHEMA = f"status_id long, {SEEN}, hour timestamp, mention boolean"

@@ -18,6 +18,8 @@ PAYLOADS = [
     (b'{"id": 1, "te', "not_json"),
     (b"[1, 2]\n", "not_json"),
     (b'{"id": 1, "text": "a"} trailing\n', "not_json"),
+    (b'{"id": 1, "text": "a"},0] junk\n', "not_json"),
+    (b'{"id": 1, "text": "a"},0\n', "not_json"),
     (b'{"id": 1, "text": "a"}{"id": 2, "text": "b"}\n', "not_json"),
     (b'{"id": 1, "text": "a"}, {"id": 2, "text": "b"}\n', "not_json"),
     (b'{"id": 1, "text": "a"}],[0\n', "not_json"),
