@@ -105,12 +105,17 @@ GROUP BY hotel_id, room_id, checkin, date_extract
 """
 
 
+def real_prices(df: DataFrame) -> DataFrame:
+    """Rows with a price: the placeholder 99999 and prices that are not positive numbers are no prices."""
+    price = F.col("price")
+    return df.where((price > 0) & ~F.isnan(price) & (price != 99999))
+
+
 def hotel_price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean price of each room and check-in date per scrape, beside that of the scrape before."""
     price = F.col("price")
     stay = ["hotel_id", "room_id", "checkin"]
-    # The placeholder 99999 and prices that are not positive numbers are no prices.
-    priced = load_table(spark, base_dir, "hotel_prices").where((price > 0) & ~F.isnan(price) & (price != 99999))
+    priced = real_prices(hotels(spark, base_dir))
     means = priced.groupBy(*stay, "date_extract").agg(F.avg(price).alias("mean_price"))
     earlier = Window.partitionBy(*stay).orderBy("date_extract")
     before = means.withColumns(
@@ -127,3 +132,30 @@ SELECT *, lag(date_extract) OVER w AS previous_extract, lag(mean_price) OVER w A
        mean_price / lag(mean_price) OVER w AS change_ratio
 FROM means WINDOW w AS (PARTITION BY hotel_id, room_id, checkin ORDER BY date_extract)
 """
+
+
+def hotel_current_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hotel and check-in date: rooms on offer, and the cheapest at its latest known price.
+
+    A room's offer is its lowest price at the latest scrape that has one.  On
+    equal prices the offer scraped last wins, then the smallest room number.
+    """
+    priced = real_prices(hotels(spark, base_dir))
+    latest = F.max(F.struct("date_extract", (-F.col("price")).alias("less"))).alias("latest")
+    rooms = priced.groupBy("hotel_id", "checkin", "room_id").agg(latest)
+    day = F.col("latest.date_extract")
+    offer = F.struct((-F.col("latest.less")).alias("price"), (-F.unix_date(day)).alias("age"), "room_id", day.alias("date_extract"))
+    best = rooms.groupBy("hotel_id", "checkin").agg(F.count(F.lit(1)).alias("rooms"), F.min(offer).alias("best"))
+    return best.select("hotel_id", "checkin", "rooms", "best.room_id", "best.price", "best.date_extract")
+
+
+HOTEL_CURRENT_OFFERS_SQL = """
+WITH offers AS (
+  SELECT hotel_id, room_id, checkin, date_extract, min(price) AS price FROM hotel_prices
+  WHERE price > 0 AND NOT isnan(price) AND price <> 99999
+  GROUP BY hotel_id, room_id, checkin, date_extract
+  QUALIFY row_number() OVER (PARTITION BY hotel_id, room_id, checkin ORDER BY date_extract DESC) = 1)
+SELECT hotel_id, checkin, count(*) OVER (PARTITION BY hotel_id, checkin) AS rooms, room_id, price, date_extract
+FROM offers
+QUALIFY row_number() OVER (PARTITION BY hotel_id, checkin ORDER BY price, date_extract DESC, room_id) = 1
+"""

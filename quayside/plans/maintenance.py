@@ -11,8 +11,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions import status as S
 from quayside.functions.generate import generate_posts, posts_from_ids
 from quayside.operators import filters, keyed, landing
+from quayside.session import shared_dir
 from quayside.sources.tables import load_table
 
 AS_OF = dt.datetime(2026, 3, 10, 12, 0, 0)
@@ -181,3 +183,28 @@ SELECT count(*) FILTER (WHERE h.id IS NULL AND l.id IS NOT NULL) AS to_insert,
   count(*) FILTER (WHERE l.id IS NULL) AS null_keys
 FROM posts_landing l LEFT JOIN posts_history h ON l.id = h.id
 """
+
+
+def withdrawn_ids(records: DataFrame) -> DataFrame:
+    """Ids, as text, that the feed's delete notices name: ``{"delete":{"status":{"id":1}}}``."""
+    parsed = S.with_parsed(records.select("value"), "notice", S.parse_payload(F.col("value")))
+    named = S.integer_field(F.col("notice"), "$.delete.status.id").cast("string")
+    return parsed.select(named.alias("id")).where("id IS NOT NULL").distinct()
+
+
+def deleted_statuses_purge(spark: SparkSession, feed: DataFrame, tables: dict[str, str]) -> DataFrame:
+    """Delete every status that its author withdrew from stored tables; all their rows afterwards.
+
+    ``tables`` maps the name to report to the catalog table.  A notice counts
+    whenever it arrived; tables that hold none of the ids are not rewritten.
+    """
+    shared_dir(spark)
+    withdrawn = withdrawn_ids(feed).checkpoint()
+    after = None
+    for name, table in tables.items():
+        stored = spark.table(table)
+        if not stored.join(withdrawn, "id", "left_semi").isEmpty():
+            keyed.replace_rows(spark, table, stored.join(withdrawn, "id", "left_anti"))
+        rows = spark.table(table).select(F.lit(name).alias("table_name"), "*")
+        after = rows if after is None else after.unionByName(rows, allowMissingColumns=True)
+    return after

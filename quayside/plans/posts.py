@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.operators import checks, filters, ordering
-from quayside.session import shared_dir
+from quayside.session import new_run_dir, shared_dir
 from quayside.sources.tables import load_table
 
 POST_COLUMNS = ["id", "author", "date_tweet", "tweet", "rate"]
@@ -200,3 +200,46 @@ SELECT lower(trim(author, ' ')) AS author, year(date_tweet) AS year, count(*) AS
        count(DISTINCT author) AS stored_forms
 FROM posts GROUP BY 1, 2
 """
+
+
+def post_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of each post: its values and the arrivals between which they held.
+
+    ``updates`` arrive in ``load_seq`` order on top of ``stored``; replays of an
+    arrival count once and arrivals without an id are left out.  A version starts
+    where a value differs from the arrival before.  ``valid_from`` is NULL for the
+    stored row, ``valid_to`` for the current version.
+    """
+    arrivals = updates.where(F.col("id").isNotNull()).select(*POST_COLUMNS, "load_seq").dropDuplicates(["id", "load_seq"])
+    states = stored.select(*POST_COLUMNS, F.lit(None).cast("bigint").alias("load_seq")).unionByName(arrivals)
+    in_order = Window.partitionBy("id").orderBy(F.col("load_seq").asc_nulls_first())
+    values = F.struct(*POST_COLUMNS[1:])
+    # The state before is NULL only for a post's first state, as a struct of NULLs is no NULL.
+    starts = states.withColumn("_before", F.lag(values).over(in_order)).where(~values.eqNullSafe(F.col("_before"))).drop("_before")
+    return starts.select(
+        "id",
+        F.row_number().over(in_order).cast("bigint").alias("version_no"),
+        *POST_COLUMNS[1:],
+        F.col("load_seq").alias("valid_from"),
+        F.lead("load_seq").over(in_order).alias("valid_to"),
+    )
+
+
+def posts_version_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of each post, from its stored row through all arriving ones; the versions read back."""
+    target = out_dir or new_run_dir(spark, "post_versions")
+    post_versions(posts(spark, base_dir), load_table(spark, base_dir, "post_updates")).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+POSTS_VERSION_HISTORY_SQL = """
+WITH states AS (
+  SELECT id, author, date_tweet, tweet, rate, NULL::BIGINT AS load_seq FROM posts
+  UNION ALL SELECT DISTINCT id, author, date_tweet, tweet, rate, load_seq FROM post_updates WHERE id IS NOT NULL),
+starts AS (
+  SELECT * FROM states WINDOW w AS (PARTITION BY id ORDER BY load_seq NULLS FIRST)
+  QUALIFY row_number() OVER w = 1 OR author IS DISTINCT FROM lag(author) OVER w OR date_tweet IS DISTINCT FROM lag(date_tweet) OVER w
+    OR tweet IS DISTINCT FROM lag(tweet) OVER w OR rate IS DISTINCT FROM lag(rate) OVER w)
+SELECT id, row_number() OVER w AS version_no, author, date_tweet, tweet, rate, load_seq AS valid_from, lead(load_seq) OVER w AS valid_to
+FROM starts WINDOW w AS (PARTITION BY id ORDER BY load_seq NULLS FIRST)
+"""
