@@ -7,6 +7,9 @@ the staging table; an insert only appends, but it stores every row's
 outcome before appending, because evaluated afterwards every inserted row
 would look like an existing key.
 
+A table made by :func:`create_keyed_table` is partitioned by a hash of its key;
+an upsert then reads and rewrites only the partitions that its keys fall into.
+
 Winners per key come from one ``groupBy(key)`` whose ``max``/``min`` of a
 struct led by the arrival order merges partially before the shuffle, so a
 key that arrives very often is reduced inside each map task.
@@ -17,10 +20,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.session import shared_dir
+
 OUTCOME = "outcome"
+KEY_PART, PARTS_PROPERTY = "key_part", "quayside.key_parts"
 
 
 def _pick_per_key(df: DataFrame, key: str, order: str, latest: bool) -> DataFrame:
@@ -46,6 +52,33 @@ def staging_name(target: str, label: str) -> str:
     return f"{target}__{label}_{uuid.uuid4().hex[:10]}"
 
 
+def _key_part(key: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+
+def create_keyed_table(spark: SparkSession, name: str, rows: DataFrame, key: str, parts: int) -> None:
+    """Create the catalog table ``name`` for upserts by ``key``: ``rows`` spread over ``parts`` partitions.
+
+    The partition number is an extra last column, ``key_part``.  Choose
+    ``parts`` so that one partition holds about a gigabyte.  Overwriting such a
+    table replaces the partitions that get rows and leaves all others alone.
+    """
+    spread = rows.withColumn(KEY_PART, _key_part(key, parts)).hint("rebalance", KEY_PART)
+    spread.write.format("parquet").partitionBy(KEY_PART).option("partitionOverwriteMode", "dynamic").saveAsTable(name)
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{PARTS_PROPERTY}' = '{parts}')")
+
+
+def _beside(spark: SparkSession, target: str, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Stored rows to write again beside ``rows``, which have other keys, and ``rows`` as the table takes them."""
+    stored = spark.table(target)
+    if KEY_PART in stored.columns:
+        parts = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {target}").collect()}[PARTS_PROPERTY]
+        rows = rows.withColumn(KEY_PART, _key_part(key, int(parts)))
+        touched = [r[0] for r in rows.select(KEY_PART).distinct().collect()]
+        stored = stored.where(F.col(KEY_PART).isin(touched))
+    return stored.join(rows.select(key), on=key, how="left_anti"), rows
+
+
 def replace_rows(spark: SparkSession, target: str, kept: DataFrame, fresh: DataFrame | None = None) -> DataFrame:
     """Replace the rows of ``target`` with ``kept`` plus ``fresh``.
 
@@ -58,9 +91,12 @@ def replace_rows(spark: SparkSession, target: str, kept: DataFrame, fresh: DataF
     """
     staged = staging_name(target, "staged")
     kept.write.format("parquet").saveAsTable(staged)
-    rows = spark.table(staged)
+    columns = spark.table(target).columns
+    rows = spark.table(staged).select(*columns)
     if fresh is not None:
-        rows = rows.unionByName(fresh.select(*rows.columns))
+        rows = rows.unionByName(fresh.select(*columns))
+    if KEY_PART in columns:
+        rows = rows.hint("rebalance", KEY_PART)
     try:
         rows.write.insertInto(target, overwrite=True)
     except Exception as exc:
@@ -92,13 +128,14 @@ def upsert(
     target's rows, so running the same updates again gives the same table.
     Returns the table afterwards.
     """
-    columns = spark.table(target).columns
+    shared_dir(spark)
+    columns = [c for c in spark.table(target).columns if c != KEY_PART]
     rejects = updates.where(F.col(key).isNull()).dropDuplicates([order]).withColumn("reason", F.lit("null key"))
     _write_rejects(rejects, rejects_table)
     # A replayed row cannot change the latest one, so only rejects need to be told apart from their replays.
-    winners = latest_per_key(updates.select(*columns, order), key, order).select(*columns)
-    kept = spark.table(target).join(winners.select(key), on=key, how="left_anti")
-    return replace_rows(spark, target, kept.unionByName(winners))
+    winners = latest_per_key(updates.select(*columns, order), key, order).select(*columns).checkpoint()
+    kept, winners = _beside(spark, target, winners, key)
+    return replace_rows(spark, target, kept.unionByName(winners)).drop(KEY_PART)
 
 
 def replace_by_key(spark: SparkSession, target: str, rows: DataFrame, key: str) -> DataFrame:
@@ -108,9 +145,8 @@ def replace_by_key(spark: SparkSession, target: str, rows: DataFrame, key: str)
     with other keys are staged, then the target is overwritten with them
     and ``rows``, so ``rows`` is written once.
     """
-    columns = spark.table(target).columns
-    kept = spark.table(target).join(rows.select(key), on=key, how="left_anti")
-    return replace_rows(spark, target, kept, rows.select(*columns))
+    kept, rows = _beside(spark, target, rows, key)
+    return replace_rows(spark, target, kept, rows).drop(KEY_PART)
 
 
 def classify_inserts(stored_keys: DataFrame, arrivals: DataFrame, key: str, order: str) -> DataFrame:

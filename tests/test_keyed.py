@@ -1,6 +1,7 @@
 """Keyed writes on small catalog tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.operators import keyed
 from quayside.session import new_database
@@ -30,6 +31,26 @@ def test_upsert_last_wins_and_rejects_null_keys(spark, db):
     assert sorted(tuple(r) for r in again.collect()) == [("1", "b"), ("2", "d")]
 
 
+def test_small_upsert_leaves_other_partitions_alone(spark, db):
+    t = f"{db}.parted"
+    rows = spark.range(1000).select(F.lit("old").alias("v"), F.col("id").cast("string").alias("k"))
+    keyed.create_keyed_table(spark, t, rows, "k", 16)
+    before = set(spark.table(t).inputFiles())
+    arrivals = spark.createDataFrame([(1, "new", "7"), (2, "newer", "7"), (3, None, "1000"), (4, "x", None)], "seq long, v string, k string")
+    for _ in range(2):
+        out = keyed.upsert(spark, t, arrivals, "k", "seq")
+        assert out.columns == ["v", "k"]
+        assert {r.k: r.v for r in out.collect()} == {str(n): "old" for n in range(1000)} | {"7": "newer", "1000": None}
+        assert out.count() == 1001
+    parts = lambda files: {f.split("key_part=")[1].split("/")[0] for f in files}
+    after = set(spark.table(t).inputFiles())
+    assert 1 <= len(parts(before - after)) <= 2 and parts(before - after) == parts(after - before)
+    assert keyed.upsert(spark, t, arrivals.limit(0), "k", "seq").count() == 1001
+    assert set(spark.table(t).inputFiles()) == after
+    replaced = keyed.replace_by_key(spark, t, spark.createDataFrame([("z", "8")], "v string, k string"), "k")
+    assert {tuple(r) for r in replaced.where("v = 'z' OR k IN ('7', '8')").collect()} == {("z", "8"), ("newer", "7")}
+
+
 def test_insert_first_wins_and_reports(spark, db):
     t = target(spark, db)
     arrivals = spark.createDataFrame(ARRIVALS, "seq long, k string, v string")
