@@ -1,5 +1,7 @@
 """Physical plans: pushed filters, pruned reads, top-k, and Python only where intended."""
 
+from pyspark.sql import functions as F
+
 from quayside.plans import feed, fields, hotels, posts
 
 
@@ -64,3 +66,10 @@ def test_global_figures_merge_partial_aggregates(spark, sf):
     for df in (fields.table_shape(spark, sf), posts.posts_row_count_checks(spark, sf)):
         text = plan(df)
         assert "Exchange SinglePartition" in text and "partial_count" in text
+
+
+def test_archived_payloads_are_moved_once(spark, sf):
+    records = feed.load_feed(spark, sf)
+    index = feed.archivable_records(records).select("partition", "offset", F.floor(F.col("offset") / 100).alias("file_no"))
+    text = plan(feed.with_file_numbers(records, index))
+    assert text.count("Exchange hashpartitioning") == 1 and "BroadcastHashJoin" in text
