@@ -29,16 +29,21 @@ OUTCOME = "outcome"
 KEY_PART, PARTS_PROPERTY = "key_part", "quayside.key_parts"
 
 
-def _pick_per_key(df: DataFrame, key: str, order: str, latest: bool) -> DataFrame:
+def _pick_per_key(df: DataFrame, key: str, order: str, latest: bool, *groups: Column) -> DataFrame:
     rest = [c for c in df.columns if c not in (key, order)]
     agg = F.max if latest else F.min
     best = agg(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_w")
-    picked = df.groupBy(key).agg(best)
+    picked = df.groupBy(key, *groups).agg(best)
     return picked.select(*[F.col(key) if c == key else F.col(f"_w.{c}") for c in df.columns])
 
 
-def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
-    """The row with the largest ``order`` for each non-null key (whole rows, nulls kept)."""
+def latest_per_key(df: DataFrame, key: str, order: str, keyless: bool = False) -> DataFrame:
+    """The row with the largest ``order`` for each non-null key (whole rows, nulls kept).
+
+    With ``keyless``, rows without a key are there too, one for each ``order``.
+    """
+    if keyless:
+        return _pick_per_key(df, key, order, True, F.when(F.col(key).isNull(), F.col(order)).alias("_keyless"))
     return _pick_per_key(df.where(F.col(key).isNotNull()), key, order, latest=True)
 
 
@@ -118,7 +123,7 @@ def upsert(
     order: str,
     rejects_table: str | None = None,
 ) -> DataFrame:
-    """Load ``updates`` into the catalog table ``target`` by ``key``; the latest row wins.
+    """Load ``updates``, read once, into the catalog table ``target`` by ``key``; the latest row wins.
 
     Exact replays (rows repeating an ``order`` value) count once.  Rows with
     a NULL key are rejected with reason ``null key`` and written to
@@ -126,14 +131,18 @@ def upsert(
     ``order`` replaces the whole stored row (NULLs included) or is added;
     untouched rows are kept.  The result is staged and then replaces the
     target's rows, so running the same updates again gives the same table.
-    Returns the table afterwards.
+    Rows are compared, so no column may hold maps.  Returns the table afterwards.
     """
     shared_dir(spark)
     columns = [c for c in spark.table(target).columns if c != KEY_PART]
-    rejects = updates.where(F.col(key).isNull()).dropDuplicates([order]).withColumn("reason", F.lit("null key"))
-    _write_rejects(rejects, rejects_table)
-    # A replayed row cannot change the latest one, so only rejects need to be told apart from their replays.
-    winners = latest_per_key(updates.select(*columns, order), key, order).select(*columns).checkpoint()
+    if rejects_table is None:
+        updates = updates.where(F.col(key).isNotNull()).select(*columns, order)
+    # Columns that the target lacks come last, so they never decide which row is the latest.
+    arrived = updates.select(*columns, order, *updates.drop(*columns, order).columns)
+    picked = latest_per_key(arrived, key, order, keyless=True).checkpoint()
+    rejects = picked.where(F.col(key).isNull()).select(*updates.columns, F.lit("null key").alias("reason"))
+    _write_rejects(rejects.hint("rebalance"), rejects_table)
+    winners = picked.where(F.col(key).isNotNull()).select(*columns)
     kept, winners = _beside(spark, target, winners, key)
     return replace_rows(spark, target, kept.unionByName(winners)).drop(KEY_PART)
 

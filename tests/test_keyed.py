@@ -31,6 +31,28 @@ def test_upsert_last_wins_and_rejects_null_keys(spark, db):
     assert sorted(tuple(r) for r in again.collect()) == [("1", "b"), ("2", "d")]
 
 
+def test_upsert_reads_its_updates_once(spark, db):
+    t, read = target(spark, db), spark.sparkContext.accumulator(0)
+    # Replays, rows without a key or an order, and two latest rows of one key that differ.
+    rows = [
+        (9, 1, "1", "b"), (8, 2, None, "e"), (8, 2, None, "e"), (7, 3, None, "e"), (6, None, None, "f"), (6, None, None, "f"),
+        (5, None, "2", "x"), (4, 4, "2", "c"), (3, 5, "3", "y"), (2, 5, "3", "z"), (1, 6, "4", None), (0, 5, "4", "old"),
+    ]
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    updates = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3).map(counted), "batch int, seq long, k string, v string")
+    out = keyed.upsert(spark, t, updates, "k", "seq", f"{db}.rejects")
+    assert read.value == len(rows)
+    assert sorted(tuple(r) for r in out.collect()) == [("1", "b"), ("2", "c"), ("3", "z"), ("4", None)]
+    rejects = spark.table(f"{db}.rejects")
+    assert rejects.columns == ["batch", "seq", "k", "v", "reason"]
+    assert {tuple(r) for r in rejects.collect()} == {(8, 2, None, "e", "null key"), (7, 3, None, "e", "null key"), (6, None, None, "f", "null key")}
+    assert rejects.count() == 3
+
+
 def test_small_upsert_leaves_other_partitions_alone(spark, db):
     t = f"{db}.parted"
     rows = spark.range(1000).select(F.lit("old").alias("v"), F.col("id").cast("string").alias("k"))
