@@ -106,7 +106,8 @@ def posts_generate_upsert(
     generated = generate_posts(spark, n, seed)
     after = keyed.replace_by_key(spark, posts_table, generated, "id")
     # Generated ids are the numbers from 0 to n - 1 as plain decimal text.
-    number = F.col("id").try_cast("bigint")
+    # Only digits are cast: each text that is no number would cost a caught exception.
+    number = F.when(F.col("id").rlike("^[0-9]+$"), F.col("id").try_cast("bigint"))
     is_generated = F.coalesce(number.between(0, n - 1) & (number.cast("string") == F.col("id")), F.lit(False))
     source = F.when(is_generated, "generated").otherwise("existing")
     return after.select("id", "author", "date_tweet", "tweet", "rate", source.alias("source"))

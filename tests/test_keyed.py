@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators import keyed
+from quayside.plans import maintenance
 from quayside.session import new_database
 
 
@@ -73,6 +74,19 @@ def test_small_upsert_leaves_other_partitions_alone(spark, db):
     assert {tuple(r) for r in replaced.where("v = 'z' OR k IN ('7', '8')").collect()} == {("z", "8"), ("newer", "7")}
 
 
+def test_only_digits_are_read_as_generated_ids(spark, db):
+    others = ["10", "007", "+5", "-0", " 5", "5\n", "5.0", "1e0", "5-1", "", "9" * 30, "\u0665", None, None]
+    rows = spark.createDataFrame([(i,) for i in ["5", *others]], "id string").select(
+        "id", F.lit("old").alias("author"), F.lit(None).cast("date").alias("date_tweet"), F.lit("").alias("tweet"), F.lit(1).alias("rate"))
+    keyed.create_keyed_table(spark, f"{db}.posts", rows, "id", 4)
+    out = maintenance.posts_generate_upsert(spark, f"{db}.posts", n=10)
+    got = sorted((str(r.id), r.source, r.author == "old") for r in out.collect())
+    assert got == sorted([(str(i), "existing", True) for i in others] + [(str(n), "generated", False) for n in range(10)])
+    # A text that is no number would cost the cast an exception, so the pattern has to come first.
+    text = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "CASE WHEN RLIKE(id" in text
+
+
 def test_insert_first_wins_and_reports(spark, db):
     t = target(spark, db)
     arrivals = spark.createDataFrame(ARRIVALS, "seq long, k string, v string")
